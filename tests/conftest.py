@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from funnelworks.session import build_session
-from funnelworks.sources.schemas import ALL_TABLES
+from oracle import assert_same_rows, duck, rows_of_spark
 
 
 def data_dir() -> str:
@@ -40,49 +36,3 @@ def spark():
     session.stop()
 
 
-def duck(root: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in ALL_TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_sql(con, sql):
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
-
-
-def assert_same_rows(df, con, sql, ordered=False):
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
-    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

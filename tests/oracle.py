@@ -24,9 +24,9 @@ def duck(root: str):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -47,7 +47,18 @@ def rows_of_sql(con, sql):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, round(x, 4) if isinstance(x, float) else str(x)) for x in row)
+
+
+def same(a, b) -> bool:
+    """Equal, with floats compared to a relative 1e-9 (or absolute 1e-6)."""
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, con, sql, ordered=False):
@@ -57,4 +68,4 @@ def assert_same_rows(df, con, sql, ordered=False):
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert same(g, w), f"{g} != {w}"

@@ -36,12 +36,12 @@ def identity_nodes(leads: DataFrame, orders: DataFrame) -> DataFrame:
     return keys(leads, 0).unionByName(keys(orders, ORDER_OFFSET))
 
 
-def _stars(nodes: DataFrame, key: str) -> DataFrame:
+def _stars(nodes: DataFrame, key: str, link: str) -> DataFrame:
     """Edges from every holder of a key to the key's smallest holder."""
     held = nodes.select("node", F.col(key).alias("__k")).where(F.col("__k").isNotNull() & (F.col("__k") != ""))
     anchors = held.groupBy("__k").agg(F.min("node").alias("anchor"))
     return (held.join(anchors, "__k").where(F.col("node") != F.col("anchor"))
-            .select(F.col("node").alias("src"), F.col("anchor").alias("dst")))
+            .select(F.col("node").alias("src"), F.col("anchor").alias("dst"), F.lit(link).alias("link")))
 
 
 def identity_edges(leads: DataFrame, orders: DataFrame, quotations: DataFrame) -> DataFrame:
@@ -52,13 +52,29 @@ def identity_edges(leads: DataFrame, orders: DataFrame, quotations: DataFrame) -
     quote_edges = (orders.where(F.col("quotation_id").isNotNull())
                    .join(quote_leads, F.col("quotation_id") == F.col("__q"))
                    .join(known_leads, F.col("__lead") == F.col("__lid"))
-                   .select((F.col("id") + F.lit(ORDER_OFFSET)).alias("src"), F.col("__lead").alias("dst")))
-    return _stars(nodes, "phone_key").unionByName(_stars(nodes, "email_key")).unionByName(quote_edges)
+                   .select((F.col("id") + F.lit(ORDER_OFFSET)).alias("src"), F.col("__lead").alias("dst"),
+                           F.lit("quotation").alias("link")))
+    return (_stars(nodes, "phone_key", "phone").unionByName(_stars(nodes, "email_key", "email"))
+            .unionByName(quote_edges))
+
+
+def _kind_and_id(node: str, prefix: str) -> list:
+    order = F.col(node) >= F.lit(ORDER_OFFSET)
+    return [F.when(order, F.lit("order")).otherwise(F.lit("lead")).alias(f"{prefix}_kind"),
+            F.when(order, F.col(node) - F.lit(ORDER_OFFSET)).otherwise(F.col(node)).alias(f"{prefix}_id")]
+
+
+def lead_identity_links(leads: DataFrame, orders: DataFrame, quotations: DataFrame) -> DataFrame:
+    """The links behind the clusters: each record to the smallest record
+    sharing its phone or email, and each order to its quotation's lead."""
+    edges = identity_edges(leads, orders, quotations)
+    return edges.select(*_kind_and_id("src", "from"), *_kind_and_id("dst", "to"), "link")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """node -> label, the smallest node of its component."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
+    pairs = edges.select("src", "dst")
+    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).dropDuplicates(["node"]).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
@@ -94,3 +110,8 @@ def company_identity_clusters(leads: DataFrame, orders: DataFrame, quotations: D
 def run_company_identity_clusters(spark, root):
     t = load_tables(spark, root)
     return company_identity_clusters(t.leads, t.sales_orders, t.quotations)
+
+
+def run_lead_identity_links(spark, root):
+    t = load_tables(spark, root)
+    return lead_identity_links(t.leads, t.sales_orders, t.quotations)

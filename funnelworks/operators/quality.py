@@ -294,6 +294,11 @@ def run_job_date_anomalies(spark, root):
     return job_date_anomalies(load_tables(spark, root).production_jobs)
 
 
+def run_duplicate_lead_members(spark, root):
+    return duplicate_lead_members(load_tables(spark, root).leads).select(
+        "id", "company_key", "phone_key", "leads", "first_id")
+
+
 def run_duplicate_lead_groups(spark, root):
     return duplicate_lead_groups(load_tables(spark, root).leads)
 
@@ -402,3 +407,11 @@ WITH k AS (SELECT id, regexp_replace(trim(lower(company_name)), '\s+', ' ', 'g')
 SELECT company_key, phone_key, count(*) AS leads, list(id ORDER BY id) AS lead_ids, min(id) AS first_id
 FROM k WHERE phone_key <> '' GROUP BY company_key, phone_key HAVING count(*) >= 2
 """
+
+DUPLICATE_LEAD_MEMBERS_SQL = r"""
+WITH k AS (SELECT id, regexp_replace(trim(lower(company_name)), '\s+', ' ', 'g') AS company_key,
+                  regexp_replace(phone, '[^0-9]', '', 'g') AS phone_key FROM leads),
+g AS (SELECT company_key, phone_key, count(*) AS leads, min(id) AS first_id FROM k
+      WHERE phone_key <> '' GROUP BY company_key, phone_key HAVING count(*) >= 2)
+SELECT k.id, k.company_key, k.phone_key, g.leads, g.first_id FROM k JOIN g USING (company_key, phone_key)
+"""

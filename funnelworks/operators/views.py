@@ -342,6 +342,17 @@ def run_product_catalog(spark, root, search=None):
     return product_catalog(t.products, t.lead_products, t.leads, search)
 
 
+def run_product_variants_flat(spark, root):
+    """Catalogue variants as flat rows: active product and each lead line
+    naming it with a variant, with the line's lead code, company and status."""
+    t = load_tables(spark, root)
+    active = t.products.where(F.col("is_active")).select(F.col("id").alias("product_id"),
+                                                          F.col("name").alias("product_name"))
+    lines = product_variants(t.lead_products, t.leads).select(
+        F.col("product_id").alias("__p"), *variant_fields())
+    return active.join(lines, F.col("product_id") == F.col("__p")).drop("__p")
+
+
 def run_list_opportunities(spark, root, stage=None, status=None, search=None, page=1, limit=None):
     t = load_tables(spark, root)
     return list_opportunities(t.opportunities, t.employees, stage, status, search, page, limit)
@@ -601,3 +612,11 @@ def views_sql(template: str, status=None, priority=None, stage=None, search=None
         search=sql_search_any(search_columns or [], search),
         period=sql_rolling("created_at", range_, as_of_sql, start, end, otherwise="all"),
         jobs=JOBS_WITH_CUSTOMER_SQL, active=active)
+
+PRODUCT_VARIANTS_FLAT_SQL = """
+SELECT p.id AS product_id, p.name AS product_name, lp.id AS variant_id, lp.variant AS variant_name,
+       lp.quantity, lp.unit_price, lp.total_price, l.lead_id AS lead_code, l.company_name,
+       l.status AS lead_status
+FROM products p JOIN lead_products lp ON lp.product_id = p.id LEFT JOIN leads l ON lp.lead_id = l.id
+WHERE p.is_active AND lp.variant IS NOT NULL
+"""

@@ -187,6 +187,15 @@ def run_apply_change_feed(spark, root, epoch_width: int = 1_000_000):
     return feed_summary(run.decisions())
 
 
+def run_feed_decisions(spark, root, epoch_width: int = 1_000_000):
+    """Per request of the whole feed: entity, op, accepted and reject reason."""
+    from ..session import new_output_folder
+    t = load_tables(spark, root)
+    run = FeedRun(spark, new_output_folder(spark, "change-feed"))
+    run.run({n: t[n] for n in BUSINESS_TABLES}, t.change_requests, epoch_width)
+    return run.decisions()
+
+
 def run_resume_change_feed_after_stop(spark, root):
     """Stops after the first epoch, restarts from the commit markers, and
     returns the final tables' fingerprints next to those of an

@@ -33,15 +33,19 @@ def check_schema(name: str, found) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_VERIFIED: set[str] = set()
+
+
 def scan_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``verify`` the stored Parquet schema (footer only, no data) is
-    compared with the declaration first.
+    With ``verify`` the stored Parquet schema (footers only, no data) is
+    compared with the declaration, once per path and process.
     """
     path = table_path(root, name)
-    if verify:
+    if verify and path not in _VERIFIED:
         check_schema(name, spark.read.parquet(path).schema)
+        _VERIFIED.add(path)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

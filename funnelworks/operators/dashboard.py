@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import SUM_MONEY, money_sum, percentage, sql_percentage
+from ..functions.rows import side_by_side
 from ..functions.periods import (Bounds, calendar_bounds, data_clock, keep_period,
                                  sql_calendar)
 from ..sources.tables import load_tables
@@ -46,7 +47,7 @@ def dashboard_stats(leads: DataFrame, lead_products: DataFrame, opportunities: D
     stats = lead_stats(leads, period)
     lead_rev = won_lead_revenue(leads, lead_products, period).withColumnRenamed("total_revenue", "__lr")
     opp_rev = won_opportunity_revenue(opportunities, period).withColumnRenamed("total_revenue", "__or")
-    return (stats.crossJoin(lead_rev).crossJoin(opp_rev)
+    return (side_by_side(stats, lead_rev, opp_rev)
             .select(F.col("total_leads").alias("totalLeads"),
                     F.col("deals_won").alias("dealsWon"),
                     (F.col("__lr") + F.col("__or")).cast(SUM_MONEY).alias("totalRevenue"),
@@ -121,7 +122,7 @@ def sales_dashboard(leads: DataFrame, lead_products: DataFrame, opportunities: D
                            [-F.col("revenue"), F.lower("category")],
                            ["category", "total_orders", "units_sold", "revenue"], "salesByCategory")
     opp = funnel(opportunity_stage_funnel(opportunities, period), "opportunityPipeline")
-    return stats.crossJoin(recent).crossJoin(pipeline).crossJoin(categories).crossJoin(opp)
+    return side_by_side(stats, recent, pipeline, categories, opp)
 
 
 # --- jobs over stored tables ----------------------------------------------

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import (SUM_MONEY, count_label, lakh_label, money_label, money_sum,
                                  rate_label, scaled_whole)
+from ..functions.rows import side_by_side
 from ..functions.periods import Bounds, data_clock, keep_period, rolling_bounds, sql_rolling
 from ..sources.tables import load_tables
 from .enrich import employee_names
@@ -86,7 +87,7 @@ def total_leads(leads: DataFrame) -> DataFrame:
 def conversion_rate(orders: DataFrame, leads: DataFrame, period: Bounds) -> DataFrame:
     """100 x Delivered orders in the period / all-time leads; 0 with no leads."""
     n_orders = delivered(orders, period).agg(F.count(F.lit(1)).alias("__o"))
-    return n_orders.crossJoin(total_leads(leads)).select(
+    return side_by_side(n_orders, total_leads(leads)).select(
         F.coalesce(F.try_divide(F.col("__o").cast("double") * 100.0,
                                 F.col("total_leads").cast("double")), F.lit(0.0))
         .alias("conversion_rate"))
@@ -150,7 +151,7 @@ def export_rows(orders: DataFrame, period: Bounds) -> DataFrame:
 def report_kpi_labels(orders: DataFrame, leads: DataFrame, period: Bounds) -> DataFrame:
     """Display labels of revenue, lead total, conversion and average value."""
     kpis = order_kpis(orders, period)
-    return (kpis.crossJoin(total_leads(leads)).select(
+    return (side_by_side(kpis, total_leads(leads)).select(
         "total_revenue", "avg_order_value", "total_leads", "total_orders",
         F.coalesce(F.try_divide(F.col("total_orders").cast("double") * 100.0,
                                 F.col("total_leads").cast("double")), F.lit(0.0)).alias("__c"))
@@ -212,7 +213,7 @@ def sales_report(orders: DataFrame, order_items: DataFrame, leads: DataFrame, em
     leaderboard = _ordered_array(
         board, [-F.col("revenue"), F.col("assigned_to").isNull(), F.col("assigned_to")],
         ["name", "leads", "conversion", F.col("revenue_label").alias("revenue")], "leaderboard")
-    nested = revenue.crossJoin(sources).crossJoin(kpis).crossJoin(products).crossJoin(leaderboard)
+    nested = side_by_side(revenue, sources, kpis, products, leaderboard)
     return nested.select(_or_placeholder("revenue"), _or_placeholder("sources"), "kpis",
                          _or_placeholder("products"), _or_placeholder("leaderboard"))
 

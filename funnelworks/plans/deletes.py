@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.rows import side_by_side
 from ..sources.schemas import columns
 
 
@@ -79,7 +80,7 @@ def delete_summary(tables, requests: DataFrame, entity: str, after: dict[str, Da
             (hits if kind == "removed" else F.lit(0)).cast("long").alias("rows_removed"),
             (hits if kind == "nulled" else F.lit(0)).cast("long").alias("rows_nulled"))
         size = after[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(counts.crossJoin(size).select(F.lit(name).alias("table_name"), "rows_removed",
+        parts.append(side_by_side(counts, size).select(F.lit(name).alias("table_name"), "rows_removed",
                                                    "rows_nulled", "rows_after"))
     out = parts[0]
     for p in parts[1:]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..sources.schemas import BUSINESS_TABLES, columns
 from ..sources.tables import load_tables
 from . import creates, deletes, patches
-from .requests import unique_requests
+from .requests import prepared_requests, unique_requests
 
 CREATES = [("lead", creates.create_leads), ("opportunity", creates.create_opportunities),
            ("quotation", creates.create_quotations), ("order", creates.create_orders),
@@ -130,7 +130,7 @@ class FeedRun:
                 continue
             if stop_after is not None and applied >= stop_after:
                 return False
-            batch = requests.where(F.col("__epoch") == epoch).drop("__epoch").checkpoint()
+            batch = prepared_requests(requests.where(F.col("__epoch") == epoch).drop("__epoch")).checkpoint()
             new_tables, decided = apply_epoch(tables, batch)
             out = self.epoch_folder(epoch, self._attempt(epoch))
             for name in BUSINESS_TABLES:

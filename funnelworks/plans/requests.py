@@ -62,9 +62,18 @@ def quarantined(raw: DataFrame) -> DataFrame:
 
 
 def requests_of(requests: DataFrame, entity: str, op: str) -> DataFrame:
-    """Parsed requests of one entity and operation, once per seq."""
+    """Parsed requests of one entity and operation, once per seq.
+
+    Requests that are already deduplicated and parsed (a ``m`` column, as
+    ``prepared_requests`` makes them) are only filtered.
+    """
     rows = requests.where((F.col("entity") == entity) & (F.col("op") == op))
-    return parse_requests(unique_requests(rows))
+    return rows if "m" in requests.columns else parse_requests(unique_requests(rows))
+
+
+def prepared_requests(requests: DataFrame) -> DataFrame:
+    """Deduplicated and parsed once, for jobs that apply many operations."""
+    return parse_requests(unique_requests(requests))
 
 
 # --- typed field values ------------------------------------------------------

@@ -17,6 +17,7 @@ from ..functions.text import digits_only, squeeze_blanks
 from ..session import new_output_folder
 from ..sources.schemas import SPECS
 from ..sources.tables import load_tables
+from ..sources.writes import read_parquet_all, write_parquet_all
 
 MONEY_LIMIT = 10_000_000_000
 
@@ -185,11 +186,8 @@ def data_quality_summary(tables, out_folder: str | None = None) -> DataFrame:
     if out_folder is None:
         return quality_scorecard(tables, failures)
     spark = tables["leads"].sparkSession
-    written = {}
-    for name, df in failures.items():
-        path = f"{out_folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
+    write_parquet_all(failures, out_folder)
+    written = read_parquet_all(spark, failures, out_folder)
     quality_scorecard(tables, written).write.mode("errorifexists").parquet(f"{out_folder}/scorecard")
     return spark.read.parquet(f"{out_folder}/scorecard")
 

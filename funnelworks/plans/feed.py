@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..sources.schemas import BUSINESS_TABLES, columns
 from ..sources.tables import load_tables
 from . import creates, deletes, patches
+from ..sources.writes import write_parquet_all
 from .requests import prepared_requests, unique_requests
 
 CREATES = [("lead", creates.create_leads), ("opportunity", creates.create_opportunities),
@@ -133,9 +134,9 @@ class FeedRun:
             batch = prepared_requests(requests.where(F.col("__epoch") == epoch).drop("__epoch")).checkpoint()
             new_tables, decided = apply_epoch(tables, batch)
             out = self.epoch_folder(epoch, self._attempt(epoch))
-            for name in BUSINESS_TABLES:
-                new_tables[name].select(*columns(name)).write.parquet(f"{out}/{name}")
-            decided.write.parquet(f"{out}/decisions")
+            outputs = {name: new_tables[name].select(*columns(name)) for name in BUSINESS_TABLES}
+            outputs["decisions"] = decided
+            write_parquet_all(outputs, out)
             self._fs.create(self._path(f"{out}/_SUCCESS_EPOCH"), False).close()
             self.commit(epoch)
             tables = self.tables_after(epoch)

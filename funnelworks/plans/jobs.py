@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 from ..session import new_output_folder
 from ..sources.schemas import columns
 from ..sources.tables import load_tables
+from ..sources.writes import read_parquet_all, write_parquet_all
 from . import creates, deletes, patches
 from .requests import ingest_change_requests, quarantined
 
 
 def write_outputs(spark: SparkSession, folder: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each frame as Parquet under ``folder`` and read it back."""
-    out = {}
-    for name, df in frames.items():
-        path = f"{folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+    """Write each frame as Parquet under ``folder`` (concurrently) and read
+    them back."""
+    write_parquet_all(frames, folder)
+    return read_parquet_all(spark, frames, folder)
 
 
 def rejects_of(decisions: DataFrame) -> DataFrame:

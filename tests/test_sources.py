@@ -61,3 +61,25 @@ def test_order_documents_keep_nulls(spark):
     assert doc["email"] is None and "quotation_id" in doc and doc["sales_rep_name"] is None
     assert doc["total_amount"] == 12.5 and [i["id"] for i in doc["items"]] == [4, 9]
     assert doc["items"][0]["quantity"] is None and doc["created_at"].startswith("2025-01-01T09:00:00")
+
+
+def test_documents_round_trip_with_rejects(spark):
+    from funnelworks.sources.documents import read_documents
+    folder = tempfile.mkdtemp(prefix="fw-docs-", dir="/tmp")
+    # Made-up order documents; the last line is cut short on purpose.
+    lines = ['{"customer_name": "A", "items": [{"product_name": "p", "quantity": "2", "unit_price": 10.5}]}',
+             '{"customer_name": "B", "quotation_id": 7, "items": []}',
+             '{"customer_name": "C", "items": [{"product_n']
+    with open(f"{folder}/orders.jsonl", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    docs, rejects = read_documents(spark, folder, "order")
+    got = sorted((r.customer_name, r.quotation_id, [tuple(i) for i in r["items"]]) for r in docs.collect())
+    assert got == [("A", None, [("p", 2, money(10.5))]), ("B", 7, [])]
+    assert [r.body for r in rejects.collect()] == [lines[2]]
+
+
+def test_json_export_keeps_null_fields(spark):
+    out = tempfile.mkdtemp(prefix="fw-json-", dir="/tmp") + "/out"
+    exports.export_json(spark.createDataFrame([(1, None)], "id long, note string"), out)
+    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".json"))
+    assert json.loads(text) == {"id": 1, "note": None}

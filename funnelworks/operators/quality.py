@@ -90,7 +90,11 @@ def check_domains(tables) -> DataFrame:
             continue
         verdicts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule"),
                                       bad.alias("bad")) for c, r, bad in rules])
-        rows = (tables[table].select("id", F.explode(verdicts).alias("v"))
+        any_bad = F.lit(False)
+        for _, _, bad in rules:
+            any_bad = any_bad | bad
+        # Clean rows (nearly all) are dropped before any verdict is exploded.
+        rows = (tables[table].where(any_bad).select("id", F.explode(verdicts).alias("v"))
                 .where(F.col("v.bad"))
                 .select(F.lit(table).alias("table_name"), "id", "v.column_name", "v.rule"))
         out = rows if out is None else out.unionByName(rows)
@@ -226,7 +230,10 @@ def job_date_anomalies(production_jobs: DataFrame) -> DataFrame:
         ("no_order", F.col("order_id").isNull()),
     ]
     verdicts = F.array(*[F.struct(F.lit(r).alias("rule"), bad.alias("bad")) for r, bad in rules])
-    return (production_jobs.select("id", "job_id", F.explode(verdicts).alias("v"))
+    any_bad = F.lit(False)
+    for _, bad in rules:
+        any_bad = any_bad | bad
+    return (production_jobs.where(any_bad).select("id", "job_id", F.explode(verdicts).alias("v"))
             .where(F.col("v.bad")).select("id", "job_id", "v.rule"))
 
 

@@ -20,8 +20,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Scalar min/max/count can be answered from Parquet footers.
-    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
@@ -40,7 +38,6 @@ def build_session(master: str = "local[*]", app: str = "funnelworks",
 def apply_job_conf(spark: SparkSession) -> None:
     """Session-level settings the jobs rely on; safe to call repeatedly."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

@@ -10,10 +10,12 @@ reads the plan and the last committed epoch and continues with the next one,
 so no request is applied twice or skipped; an epoch interrupted before its
 marker is simply recomputed into a fresh folder.
 
-Within one epoch, two requests of different phases that touch the same row
-take effect in phase order rather than seq order (for example a set_status
-before a status patch of the same quotation).  A smaller ``epoch_width``
-narrows this down to exact seq order at the cost of more epochs.
+Status requests fold together with the patches of their entity, so the last
+of a set_status and a status patch wins by seq.  Requests of different
+phases that touch the same row otherwise take effect in phase order (for
+example a patch of a row that a later request of the same epoch deletes is
+accepted, then the row is deleted).  A smaller ``epoch_width`` narrows this
+down to exact seq order at the cost of more epochs.
 """
 
 from __future__ import annotations
@@ -49,12 +51,13 @@ def apply_epoch(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[dict
     decided.append(_decisions(made.pop("results"), "lead", "replace"))
     t.update(made)
     for entity, spec in patches.PATCHES.items():
-        t[spec.table], dec = patches.patch_batch(t[spec.table], requests, entity)
+        if entity in ("quotation", "employee"):
+            # Status requests fold with the patches, so the last by seq wins.
+            t[spec.table], (dec, status) = patches.patches_with_status(t[spec.table], requests, entity)
+            decided.append(_decisions(status, entity, "set_status" if entity == "quotation" else "set_active"))
+        else:
+            t[spec.table], dec = patches.patch_batch(t[spec.table], requests, entity)
         decided.append(_decisions(dec, entity, "patch"))
-    t["quotations"], dec = patches.set_quotation_status(t["quotations"], requests)
-    decided.append(_decisions(dec, "quotation", "set_status"))
-    t["employees"], report = patches.set_employees_active(t["employees"], requests)
-    decided.append(_decisions(report, "employee", "set_active"))
     for entity in deletes.CASCADES:
         after = deletes.delete_cascade(t, requests, entity)
         t.update(after)

@@ -8,7 +8,6 @@ import tempfile
 import pytest
 
 from funnelworks.session import build_session
-from oracle import assert_same_rows, duck, rows_of_spark
 
 
 def data_dir() -> str:

@@ -105,11 +105,27 @@ def _as_array(df: DataFrame, keys: list, fields: list[str], alias: str, descendi
         F.transform("__a", lambda x: x["row"]).alias(alias))
 
 
+def _status_counts(leads: DataFrame, period: Bounds) -> DataFrame:
+    return keep_period(leads, period).groupBy(F.col("status").alias("stage")).agg(F.count(F.lit(1)).alias("count"))
+
+
 def sales_dashboard(leads: DataFrame, lead_products: DataFrame, opportunities: DataFrame,
                     period: Bounds) -> DataFrame:
-    """All five panels as one nested row, each array in its panel's order."""
-    stats = dashboard_stats(leads, lead_products, opportunities, period).select(
-        F.struct("totalLeads", "dealsWon", "totalRevenue", "winRate").alias("stats"))
+    """All five panels as one nested row, each array in its panel's order.
+
+    The headline counts are read off the per-status counts that also make
+    the funnel (one scan of the period's leads, its shuffle reused), and the
+    Won leads' lines feed both the revenue and the category panel.
+    """
+    counts = _status_counts(leads, period)
+    headline = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("totalLeads"),
+                          F.coalesce(F.sum(F.when(F.col("stage") == WON, F.col("count"))), F.lit(0))
+                          .cast("long").alias("dealsWon"))
+    lead_rev = won_lead_revenue(leads, lead_products, period).withColumnRenamed("total_revenue", "__lr")
+    opp_rev = won_opportunity_revenue(opportunities, period).withColumnRenamed("total_revenue", "__or")
+    stats = side_by_side(headline, lead_rev, opp_rev).select(F.struct(
+        "totalLeads", "dealsWon", (F.col("__lr") + F.col("__or")).cast(SUM_MONEY).alias("totalRevenue"),
+        percentage("dealsWon", "totalLeads").alias("winRate")).alias("stats"))
     recent = _as_array(recent_leads(leads, period), [F.col("created_at"), F.col("id")],
                        RECENT_COLUMNS, "recentLeads", descending=True)
 
@@ -117,7 +133,9 @@ def sales_dashboard(leads: DataFrame, lead_products: DataFrame, opportunities: D
         return _as_array(df, [-F.col("count"), F.col("stage").isNull(), F.col("stage")],
                          ["stage", "count", "percentage"], alias)
 
-    pipeline = funnel(lead_status_funnel(leads, period), "pipeline")
+    total = F.sum("count").over(Window.partitionBy())
+    shares = counts.select("stage", "count", percentage(F.col("count"), total).alias("percentage"))
+    pipeline = funnel(shares, "pipeline")
     categories = _as_array(sales_by_category(leads, lead_products, period),
                            [-F.col("revenue"), F.lower("category")],
                            ["category", "total_orders", "units_sold", "revenue"], "salesByCategory")

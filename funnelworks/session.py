@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files of DataFrames that are no longer referenced are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -40,11 +42,20 @@ def apply_job_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def adopt_checkpoint_setting(spark: SparkSession) -> None:
+    """Use the session's ``spark.checkpoint.dir`` for ``DataFrame.checkpoint``
+    when the context has no checkpoint folder yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if named:
+            sc.setCheckpointDir(named)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs."""
+    adopt_checkpoint_setting(spark)
     found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import adopt_checkpoint_setting
 from .schemas import ALL_TABLES, SCHEMAS
 
 
@@ -53,6 +54,7 @@ class Tables:
     """Lazy, cached bundle of the stored tables under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, verify: bool = True):
+        adopt_checkpoint_setting(spark)
         self.spark = spark
         self.root = root
         self.verify = verify

@@ -5,9 +5,10 @@ input), keeps its progress and state in a checkpoint folder, and writes
 through ``foreachBatch`` into a folder per micro-batch id.  A replayed
 micro-batch after a restart overwrites its own folder, so output is
 exactly-once; the final result is the same whatever the micro-batch
-boundaries.  Nothing is dropped for lateness: the aggregates keep every
-key (days, hours, products), whose number grows with the calendar rather
-than with the rows.
+boundaries.  Running aggregates use update mode: a micro-batch writes only
+the groups it changed, and reading folds the updates so each group takes
+its newest value.  Nothing is dropped for lateness: the aggregates keep every
+key (days, hours, products) in the state store, however late a row comes.
 """
 
 from __future__ import annotations
@@ -50,11 +51,12 @@ def _batch_writer(out_folder: str, split=None):
     return write
 
 
-def _complete_writer(out_folder: str):
-    """foreachBatch sink for complete-mode aggregates: the latest full result
-    replaces the previous one (a replay rewrites the same batch folder)."""
+def _update_writer(out_folder: str):
+    """foreachBatch sink for update-mode aggregates: each micro-batch writes
+    only the groups it changed, into its own folder (a replay rewrites the
+    same folder)."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_folder}/result/batch_id={batch_id}")
+        df.write.mode("overwrite").parquet(f"{out_folder}/updates/batch_id={batch_id}")
     return write
 
 
@@ -117,19 +119,25 @@ def product_units_daily(order_items: DataFrame, sales_orders: DataFrame) -> Data
     return (order_items.join(days, F.col("order_id") == F.col("__oid"))
             .groupBy("day", F.lower("product_name").alias("__k"))
             .agg(F.min("product_name").alias("product_name"),
-                 F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("lines"))
-            .drop("__k"))
+                 F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("lines")))
 
 
 def start_aggregate(aggregate: DataFrame, out_folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    return _start(aggregate, _complete_writer(out_folder), checkpoint, "complete", once)
+    return _start(aggregate, _update_writer(out_folder), checkpoint, "update", once)
 
 
-def latest_result(spark: SparkSession, out_folder: str) -> DataFrame:
-    """The full result written by the newest micro-batch."""
-    base = f"{out_folder}/result"
-    latest = spark.read.parquet(base).agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{base}/batch_id={latest}")
+# Grouping keys of each running aggregate, for folding its updates.
+KEYS = {"day": ["day"], "window_start": ["window_start", "entity", "op"],
+        "product": ["day", "__k"]}
+
+
+def latest_result(spark: SparkSession, out_folder: str, keys: list[str]) -> DataFrame:
+    """Current value of every group: its row from the newest micro-batch that
+    changed it (one aggregation over the update folders)."""
+    updates = spark.read.parquet(f"{out_folder}/updates")
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
+    return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values])
 
 
 # --- jobs over stored tables ----------------------------------------------
@@ -149,14 +157,14 @@ def run_stream_order_revenue_by_day(spark, root, files_per_batch=None):
     out, ck = _folders(spark, "stream-revenue")
     agg = order_revenue_by_day(table_stream(spark, root, "sales_orders", files_per_batch))
     start_aggregate(agg, out, ck).awaitTermination()
-    return latest_result(spark, out)
+    return latest_result(spark, out, KEYS["day"])
 
 
 def run_stream_request_counts_hourly(spark, root, files_per_batch=None):
     out, ck = _folders(spark, "stream-requests")
     agg = request_counts_hourly(table_stream(spark, root, "change_requests", files_per_batch))
     start_aggregate(agg, out, ck).awaitTermination()
-    return latest_result(spark, out)
+    return latest_result(spark, out, KEYS["window_start"])
 
 
 def run_stream_product_units_daily(spark, root, files_per_batch=None):
@@ -164,7 +172,7 @@ def run_stream_product_units_daily(spark, root, files_per_batch=None):
     agg = product_units_daily(table_stream(spark, root, "order_items", files_per_batch),
                               scan_table(spark, root, "sales_orders"))
     start_aggregate(agg, out, ck).awaitTermination()
-    return latest_result(spark, out)
+    return latest_result(spark, out, KEYS["product"]).drop("__k")
 
 
 # --- the same final results in DuckDB SQL, for cross-checks ----------------

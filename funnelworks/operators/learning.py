@@ -149,10 +149,12 @@ def _calendar_features(df: DataFrame, origin: dt.date) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, orders: DataFrame, horizon: int = 30,
-                     history_days: int = 365) -> DataFrame:
+                     history_days: int = 90) -> DataFrame:
     """day, forecast_revenue for the ``horizon`` days after the last day with
     Delivered revenue.  The model (trend + weekday effects) is fitted on the
-    last ``history_days`` of the daily series; days without revenue count as 0."""
+    last ``history_days`` of the daily series; days without revenue count as 0.
+    A short history follows recent shifts (older orders are mostly Delivered,
+    recent ones still open), which a year-long trend would overshoot."""
     daily = daily_delivered_revenue(orders)
     last = daily.agg(F.max("day")).first()[0]
     if last is None:
@@ -169,6 +171,25 @@ def revenue_forecast(spark: SparkSession, orders: DataFrame, horizon: int = 30,
             .select("day", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue")))
 
 
+def forecast_backtest(spark: SparkSession, orders: DataFrame, horizon: int = 30,
+                      history_days: int = 90) -> tuple[float, float]:
+    """(model MAE, naive MAE) on the last ``horizon`` days, held out: the
+    model is fitted on the days before them, the naive forecast is the mean
+    of the 28 days before them."""
+    daily = daily_delivered_revenue(orders)
+    last = daily.agg(F.max("day")).first()[0]
+    cut = last - dt.timedelta(days=horizon)
+    fitted = revenue_forecast(spark, orders.where(F.to_date("created_at") <= F.lit(cut)), horizon, history_days)
+    days = spark.range(1, horizon + 1).select(F.date_add(F.lit(cut), F.col("id").cast("int")).alias("day"))
+    actual = days.join(daily, "day", "left").fillna(0.0, ["revenue"])
+    recent = daily.where((F.col("day") > F.lit(cut - dt.timedelta(days=28))) & (F.col("day") <= F.lit(cut)))
+    naive = float(recent.agg(F.sum("revenue")).first()[0] or 0.0) / 28.0
+    scored = actual.join(fitted, "day", "left").fillna(0.0, ["forecast_revenue"])
+    row = scored.agg(F.avg(F.abs(F.col("forecast_revenue") - F.col("revenue"))).alias("mae"),
+                     F.avg(F.abs(F.lit(naive) - F.col("revenue"))).alias("naive")).first()
+    return float(row["mae"]), float(row["naive"])
+
+
 # --- jobs over stored tables ----------------------------------------------
 
 def _write_metrics(spark: SparkSession, name: str, result: Scored) -> None:
@@ -192,4 +213,8 @@ def run_job_delay_risk(spark, root):
 
 
 def run_revenue_forecast(spark, root):
-    return revenue_forecast(spark, load_tables(spark, root).sales_orders)
+    orders = load_tables(spark, root).sales_orders
+    mae, naive = forecast_backtest(spark, orders)
+    spark.createDataFrame([(mae, naive)], "held_out_mae double, naive_mae double").write.json(
+        f"{new_output_folder(spark, 'revenue-forecast')}/metrics")
+    return revenue_forecast(spark, orders)

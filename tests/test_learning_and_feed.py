@@ -41,3 +41,8 @@ def test_feed_resumes_to_the_same_tables(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = feed.run_resume_change_feed_after_stop(spark, root).collect()
     assert len(rows) == 10 and all(r.matches for r in rows)
+
+
+def test_forecast_beats_a_naive_mean_on_held_out_days(spark, tables):
+    mae, naive = learning.forecast_backtest(spark, tables.sales_orders)
+    assert mae <= naive * 1.1

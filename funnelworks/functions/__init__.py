@@ -1,0 +1 @@
+"""Column expressions: periods, text search and keys, labels, codes."""

@@ -143,14 +143,6 @@ def sql_ts(value: dt.datetime) -> str:
     return f"TIMESTAMP '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
 
 
-def sql_within(column: str, bounds: Bounds) -> str:
-    parts = []
-    if bounds.lower is not None:
-        parts.append(f"{column} >= {sql_ts(bounds.lower)}")
-    if bounds.upper is not None:
-        parts.append(f"{column} < {sql_ts(bounds.upper)}")
-    return " AND ".join(parts) if parts else "TRUE"
-
 
 def sql_calendar(column: str, range_: str | None, as_of_sql: str, start=None, end=None) -> str:
     """Calendar period computed inside DuckDB from an ``as_of`` expression."""

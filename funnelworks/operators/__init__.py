@@ -1,0 +1 @@
+"""Read-side jobs: dashboard, report, views, analytics, quality, identity, learning."""

@@ -1,0 +1 @@
+"""Change-request batches (patches, creates, deletes) and the whole feed."""

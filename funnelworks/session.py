@@ -37,10 +37,6 @@ def build_session(master: str = "local[*]", app: str = "funnelworks",
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Session-level settings the jobs rely on; safe to call repeatedly."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
 
 def adopt_checkpoint_setting(spark: SparkSession) -> None:
     """Use the session's ``spark.checkpoint.dir`` for ``DataFrame.checkpoint``

@@ -1,0 +1 @@
+"""Declared tables, typed scans, documents, exports and connectors."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the feed ingest and running aggregates."""

@@ -139,11 +139,6 @@ def data_clock(df: DataFrame, column: str = "created_at") -> dt.datetime | None:
 
 # --- the same periods as DuckDB predicates, for SQL cross-checks ----------
 
-def sql_ts(value: dt.datetime) -> str:
-    return f"TIMESTAMP '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
-
-
-
 def sql_calendar(column: str, range_: str | None, as_of_sql: str, start=None, end=None) -> str:
     """Calendar period computed inside DuckDB from an ``as_of`` expression."""
     if range_ == "Custom":

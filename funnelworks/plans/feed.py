@@ -4,8 +4,10 @@ The feed is cut into *epochs* of consecutive seq numbers (``seq //
 epoch_width``).  Within an epoch every entity's requests are applied as
 batch transforms in a fixed phase order: creates, lead replaces, patches,
 status changes, then deletes; across epochs the seq order holds exactly.
-After each epoch the ten tables and the epoch's decisions are written to
-``epoch=<k>`` and only then is a commit marker written.  A restarted run
+After each epoch the tables its requests can change and the epoch's
+decisions are written to ``epoch=<k>`` (other tables are read from the
+latest epoch that wrote them, or as stored), and only then is a commit
+marker written.  A restarted run
 reads the plan and the last committed epoch and continues with the next one,
 so no request is applied twice or skipped; an epoch interrupted before its
 marker is simply recomputed into a fresh folder.
@@ -34,6 +36,30 @@ CREATES = [("lead", creates.create_leads), ("opportunity", creates.create_opport
            ("employee", creates.create_employees)]
 
 
+# Tables each kind of request can change (deletes include their cascades).
+TOUCHES = {
+    ("lead", "create"): {"leads", "lead_products"}, ("lead", "replace"): {"leads", "lead_products"},
+    ("lead", "delete"): {"leads", "lead_products", "opportunities", "quotations"},
+    ("opportunity", "create"): {"opportunities"}, ("opportunity", "patch"): {"opportunities"},
+    ("opportunity", "delete"): {"opportunities", "quotations"},
+    ("quotation", "create"): {"quotations", "quotation_items"}, ("quotation", "patch"): {"quotations"},
+    ("quotation", "set_status"): {"quotations"},
+    ("quotation", "delete"): {"quotations", "quotation_items", "sales_orders"},
+    ("order", "create"): {"sales_orders", "order_items", "production_jobs"},
+    ("order", "patch"): {"sales_orders"},
+    ("order", "delete"): {"sales_orders", "order_items", "production_jobs"},
+    ("job", "patch"): {"production_jobs"}, ("job", "delete"): {"production_jobs"},
+    ("employee", "create"): {"employees"}, ("employee", "patch"): {"employees"},
+    ("employee", "set_active"): {"employees"},
+}
+
+
+def touched_tables(requests: DataFrame) -> set[str]:
+    """Tables an epoch's requests can change (from its few entity/op pairs)."""
+    pairs = {(r[0], r[1]) for r in requests.select("entity", "op").distinct().collect()}
+    return set().union(*[TOUCHES.get(p, set()) for p in pairs]) if pairs else set()
+
+
 def _decisions(df: DataFrame, entity: str, op: str) -> DataFrame:
     return df.select("seq", F.lit(entity).alias("entity"), F.lit(op).alias("op"), "accepted", "reason")
 
@@ -109,12 +135,27 @@ class FeedRun:
             return 0
         return len(self._fs.listStatus(self._path(base)))
 
-    def tables_after(self, epoch: int) -> dict[str, DataFrame]:
+    def _finished(self, epoch: int) -> str:
+        """Folder of the epoch's attempt that completed."""
         found = self._fs.listStatus(self._path(f"{self.folder}/epoch={epoch}"))
         done = sorted(str(s.getPath().getName()) for s in found if self._exists(
             f"{self.folder}/epoch={epoch}/{s.getPath().getName()}/_SUCCESS_EPOCH"))
-        base = f"{self.folder}/epoch={epoch}/{done[-1]}"
-        return {n: self.spark.read.parquet(f"{base}/{n}") for n in BUSINESS_TABLES}
+        return f"{self.folder}/epoch={epoch}/{done[-1]}"
+
+    def tables_after(self, epoch: int, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Each table as the latest committed epoch up to ``epoch`` wrote it,
+        or as stored when no epoch changed it."""
+        out = {}
+        epochs = [e for e in self.committed() if e <= epoch]
+        for name in BUSINESS_TABLES:
+            for e in reversed(epochs):
+                path = f"{self._finished(e)}/{name}"
+                if self._exists(path):
+                    out[name] = self.spark.read.parquet(path)
+                    break
+            else:
+                out[name] = stored[name]
+        return out
 
     def run(self, stored: dict[str, DataFrame], feed: DataFrame, epoch_width: int = 1_000_000,
             stop_after: int | None = None) -> bool:
@@ -127,7 +168,7 @@ class FeedRun:
         requests = unique_requests(feed).withColumn("__epoch", (F.col("seq") / F.lit(width)).cast("long"))
         epochs = [r[0] for r in requests.select("__epoch").distinct().orderBy("__epoch").collect()]
         done = self.committed()
-        tables = self.tables_after(done[-1]) if done else dict(stored)
+        tables = self.tables_after(done[-1], stored) if done else dict(stored)
         applied = 0
         for epoch in epochs:
             if epoch in done:
@@ -137,29 +178,25 @@ class FeedRun:
             batch = prepared_requests(requests.where(F.col("__epoch") == epoch).drop("__epoch")).checkpoint()
             new_tables, decided = apply_epoch(tables, batch)
             out = self.epoch_folder(epoch, self._attempt(epoch))
-            outputs = {name: new_tables[name].select(*columns(name)) for name in BUSINESS_TABLES}
+            # Only the tables this epoch's requests can change are rewritten.
+            outputs = {name: new_tables[name].select(*columns(name)) for name in touched_tables(batch)}
             outputs["decisions"] = decided
             write_parquet_all(outputs, out)
             self._fs.create(self._path(f"{out}/_SUCCESS_EPOCH"), False).close()
             self.commit(epoch)
-            tables = self.tables_after(epoch)
+            tables = self.tables_after(epoch, stored)
             applied += 1
         return True
 
     def decisions(self) -> DataFrame:
-        parts = []
-        for epoch in self.committed():
-            found = self._fs.listStatus(self._path(f"{self.folder}/epoch={epoch}"))
-            done = sorted(str(s.getPath().getName()) for s in found if self._exists(
-                f"{self.folder}/epoch={epoch}/{s.getPath().getName()}/_SUCCESS_EPOCH"))
-            parts.append(self.spark.read.parquet(f"{self.folder}/epoch={epoch}/{done[-1]}/decisions"))
+        parts = [self.spark.read.parquet(f"{self._finished(e)}/decisions") for e in self.committed()]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
-    def final_tables(self) -> dict[str, DataFrame]:
-        return self.tables_after(self.committed()[-1])
+    def final_tables(self, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return self.tables_after(self.committed()[-1], stored)
 
 
 def feed_summary(decisions: DataFrame) -> DataFrame:
@@ -214,8 +251,8 @@ def run_resume_change_feed_after_stop(spark, root):
     stopped.run(stored, t.change_requests, width)
     straight = FeedRun(spark, new_output_folder(spark, "change-feed-straight"))
     straight.run(stored, t.change_requests, width)
-    a = table_fingerprints(stopped.final_tables())
-    b = table_fingerprints(straight.final_tables()).select(
+    a = table_fingerprints(stopped.final_tables(stored))
+    b = table_fingerprints(straight.final_tables(stored)).select(
         F.col("table_name").alias("__t"), F.col("rows").alias("straight_rows"),
         F.col("fingerprint").alias("straight_fingerprint"))
     return (a.join(b, F.col("table_name") == F.col("__t")).drop("__t")

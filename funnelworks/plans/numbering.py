@@ -1,4 +1,5 @@
-"""Dense, ordered numbering of new rows without a single-task window.
+"""Ordered work without a single-task window: dense numbering of new rows
+and the previous value per key.
 
 New rows get consecutive ids in request order.  A global ``row_number``
 would pull every row into one task, so rows are cut into buckets by ranges
@@ -47,3 +48,27 @@ def max_id(df: DataFrame, column: str = "id") -> int:
     """Largest stored id, 0 for an empty table."""
     found = df.agg(F.max(column)).first()[0]
     return int(found or 0)
+
+
+def previous_in_key(df: DataFrame, key: str, order: str, value: str, alias: str = "previous",
+                    width: int = 100_000) -> DataFrame:
+    """Adds ``alias`` = ``value`` of the previous row (by ``order``) with the
+    same ``key``; null for a key's first row.
+
+    Rows are cut into chunks of ``width`` consecutive ``order`` values.  Each
+    (key, chunk) window holds at most ``width`` rows, and a chunk's first row
+    takes the last value of the key's previous chunk from a table with one
+    row per (key, chunk).  A key holding most of the rows is therefore spread
+    over many tasks instead of one window partition.
+    """
+    chunked = df.withColumn("__chunk", (F.col(order) / F.lit(width)).cast("long"))
+    inside = Window.partitionBy(key, "__chunk").orderBy(order)
+    local = (chunked.withColumn("__lag", F.lag(value).over(inside))
+             .withColumn("__first", F.row_number().over(inside) == 1))
+    lasts = chunked.groupBy(key, "__chunk").agg(F.max_by(value, order).alias("__last"))
+    # One row per (key, chunk): the window spans a key's chunks, not its rows.
+    across = Window.partitionBy(key).orderBy("__chunk")
+    carry = lasts.select(key, "__chunk", F.lag("__last").over(across).alias("__carry"))
+    return (local.join(carry, [key, "__chunk"])
+            .withColumn(alias, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
+            .drop("__chunk", "__lag", "__first", "__carry"))

@@ -74,3 +74,12 @@ def test_number_rows_equals_a_global_row_number(spark):
     df = spark.createDataFrame([(s,) for s in seqs], "seq long")
     got = {r.seq: r.new_id for r in number_rows(df, ["seq"], 10, rows_per_bucket=3).collect()}
     assert got == {s: 10 + i + 1 for i, s in enumerate(sorted(seqs))}
+
+
+def test_previous_in_key_crosses_chunks(spark):
+    from funnelworks.plans.numbering import previous_in_key
+    rows = [("a", s, s * 10) for s in (1, 2, 5, 9, 13)] + [("b", 3, 7), ("b", 4, 8)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    got = {(r.k, r.seq): r.prev for r in previous_in_key(df, "k", "seq", "v", "prev", width=3).collect()}
+    assert got == {("a", 1): None, ("a", 2): 10, ("a", 5): 20, ("a", 9): 50, ("a", 13): 90,
+                   ("b", 3): None, ("b", 4): 7}

@@ -13,11 +13,12 @@ so no request is applied twice or skipped; an epoch interrupted before its
 marker is simply recomputed into a fresh folder.
 
 Status requests fold together with the patches of their entity, so the last
-of a set_status and a status patch wins by seq.  Requests of different
-phases that touch the same row otherwise take effect in phase order (for
-example a patch of a row that a later request of the same epoch deletes is
-accepted, then the row is deleted).  A smaller ``epoch_width`` narrows this
-down to exact seq order at the cost of more epochs.
+of a set_status and a status patch wins by seq, and a change aimed at a row
+deleted earlier in the epoch is rejected as an unknown target.  One gap to
+strict seq order remains: creates run before the epoch's deletes, so a create
+after the delete of the highest-id row takes the next id rather than reusing
+the freed one.  A smaller ``epoch_width`` narrows this down at the cost of
+more epochs.
 """
 
 from __future__ import annotations
@@ -64,10 +65,28 @@ def _decisions(df: DataFrame, entity: str, op: str) -> DataFrame:
     return df.select("seq", F.lit(entity).alias("entity"), F.lit(op).alias("op"), "accepted", "reason")
 
 
+def after_earlier_delete(requests: DataFrame) -> DataFrame:
+    """Requests that change a row an earlier delete of the same epoch removed."""
+    deletes = requests.where(F.col("op") == "delete").groupBy(
+        F.col("entity").alias("__e"), F.col("target_id").alias("__t")).agg(F.min("seq").alias("__ds"))
+    return (requests.where(F.col("op").isin("patch", "replace", "set_status", "set_active"))
+            .join(deletes, (F.col("entity") == F.col("__e")) & (F.col("target_id") == F.col("__t"))
+                  & (F.col("__ds") < F.col("seq")), "left_semi"))
+
+
 def apply_epoch(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """New tables and per-request decisions for one epoch of requests."""
+    """New tables and per-request decisions for one epoch of requests.
+
+    Changes aimed at a row that an earlier delete of the epoch removed are
+    rejected as unknown targets, as they would be one request at a time.
+    """
     t = dict(tables)
     decided = []
+    stale = after_earlier_delete(requests).checkpoint()
+    decided.append(stale.select("seq", "entity", "op", F.lit(False).alias("accepted"),
+                                F.lit("unknown target").alias("reason")))
+    requests = requests.join(stale.select(F.col("seq").alias("__stale")), F.col("seq") == F.col("__stale"),
+                             "left_anti")
     for entity, build in CREATES:
         made = build(t, requests)
         decided.append(_decisions(made.pop("results"), entity, "create"))

@@ -46,3 +46,17 @@ def test_feed_resumes_to_the_same_tables(spark):
 def test_forecast_beats_a_naive_mean_on_held_out_days(spark, tables):
     mae, naive = learning.forecast_backtest(spark, tables.sales_orders)
     assert mae <= naive * 1.1
+
+
+def test_changes_after_a_delete_in_the_same_epoch_are_rejected(spark):
+    from builders import bundle, opportunity, req
+    t = bundle(spark, opportunities=[opportunity(1), opportunity(2)], change_requests=[
+        req(1, "opportunity", "patch", {"notes": "before"}, target=1),
+        req(2, "opportunity", "delete", target=1),
+        req(3, "opportunity", "patch", {"notes": "after"}, target=1),
+        req(4, "opportunity", "patch", {"notes": "kept"}, target=2)])
+    from funnelworks.plans.requests import prepared_requests
+    tables, decided = feed.apply_epoch({k: v for k, v in t.items()}, prepared_requests(t["change_requests"]))
+    got = {r.seq: (r.accepted, r.reason) for r in decided.collect()}
+    assert got[1] == (True, None) and got[3] == (False, "unknown target") and got[4] == (True, None)
+    assert [(r.id, r.notes) for r in tables["opportunities"].collect()] == [(2, "kept")]

@@ -3,7 +3,8 @@
 Every job reads its table as a file stream (new Parquet files are new
 input), keeps its progress and state in a checkpoint folder, and writes
 through ``foreachBatch`` into a folder per micro-batch id.  A replayed
-micro-batch after a restart overwrites its own folder, so output is
+micro-batch after a restart finds its batch already committed and writes
+nothing (an unfinished attempt is redone in a fresh folder), so output is
 exactly-once; the final result is the same whatever the micro-batch
 boundaries.  Running aggregates use update mode: a micro-batch writes only
 the groups it changed, and reading folds the updates so each group takes
@@ -13,6 +14,8 @@ key (days, hours, products) in the state store, however late a row comes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,21 +45,58 @@ def table_stream(spark: SparkSession, root: str, table: str, files_per_batch: in
     return read_stream(spark, root, table, files_per_batch, f"{table}.parquet")
 
 
+class _Folders:
+    """Hadoop file-system helpers for batch folders (on the Spark driver)."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.fs = self.path(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def children(self, folder: str) -> list[str]:
+        p = self.path(folder)
+        if not self.fs.exists(p):
+            return []
+        return sorted(str(s.getPath().getName()) for s in self.fs.listStatus(p) if s.isDirectory())
+
+    def committed_attempt(self, batch_folder: str) -> str | None:
+        for attempt in self.children(batch_folder):
+            if self.fs.exists(self.path(f"{batch_folder}/{attempt}/_SUCCESS")):
+                return f"{batch_folder}/{attempt}"
+        return None
+
+
+def _write_once(df: DataFrame, batch_folder: str) -> None:
+    """Write a micro-batch into a fresh attempt folder unless an earlier
+    attempt of the same batch already committed (a replay after restart).
+    Nothing written before is ever overwritten."""
+    if _Folders(df.sparkSession, batch_folder).committed_attempt(batch_folder):
+        return
+    df.write.mode("errorifexists").parquet(f"{batch_folder}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def read_committed(spark: SparkSession, base: str) -> DataFrame:
+    """One committed attempt of every micro-batch under ``base``, with its
+    ``batch_id``."""
+    folders = _Folders(spark, base)
+    paths = [a for a in (folders.committed_attempt(f"{base}/{b}") for b in folders.children(base)
+                         if b.startswith("batch_id=")) if a]
+    return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
+
+
 def _batch_writer(out_folder: str, split=None):
     """foreachBatch sink: each micro-batch id owns one folder per output."""
     def write(df: DataFrame, batch_id: int) -> None:
         parts = split(df) if split else {"rows": df}
         for name, part in parts.items():
-            part.write.mode("overwrite").parquet(f"{out_folder}/{name}/batch_id={batch_id}")
+            _write_once(part, f"{out_folder}/{name}/batch_id={batch_id}")
     return write
 
 
 def _update_writer(out_folder: str):
     """foreachBatch sink for update-mode aggregates: each micro-batch writes
-    only the groups it changed, into its own folder (a replay rewrites the
-    same folder)."""
+    only the groups it changed, into its own folder."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_folder}/updates/batch_id={batch_id}")
+        _write_once(df, f"{out_folder}/updates/batch_id={batch_id}")
     return write
 
 
@@ -87,7 +127,7 @@ def start_ingest(requests: DataFrame, out_folder: str, checkpoint: str, once: bo
 
 
 def ingested(spark: SparkSession, out_folder: str) -> DataFrame:
-    return spark.read.parquet(f"{out_folder}/requests").drop("batch_id")
+    return read_committed(spark, f"{out_folder}/requests").drop("batch_id")
 
 
 # --- running aggregates --------------------------------------------------------
@@ -134,7 +174,7 @@ KEYS = {"day": ["day"], "window_start": ["window_start", "entity", "op"],
 def latest_result(spark: SparkSession, out_folder: str, keys: list[str]) -> DataFrame:
     """Current value of every group: its row from the newest micro-batch that
     changed it (one aggregation over the update folders)."""
-    updates = spark.read.parquet(f"{out_folder}/updates")
+    updates = read_committed(spark, f"{out_folder}/updates")
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
     return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values])

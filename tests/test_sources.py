@@ -83,3 +83,17 @@ def test_json_export_keeps_null_fields(spark):
     exports.export_json(spark.createDataFrame([(1, None)], "id long, note string"), out)
     text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".json"))
     assert json.loads(text) == {"id": 1, "note": None}
+
+
+def test_csv_report_file_equals_ordered_records(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    orders = tables.scan_table(spark, root, "sales_orders")
+    as_of = orders.agg({"created_at": "max"}).first()[0]
+    out = tempfile.mkdtemp(prefix="fw-csv-", dir="/tmp") + "/report"
+    path, records = exports.export_orders_csv(spark, orders, "Yearly", as_of, out, parts=4)
+    parts = [f for f in os.listdir(out + "/parts") if f.startswith("part-")]
+    assert len(parts) > 1
+    text = open(path.replace("file:", ""), encoding="utf-8").read()
+    ordered = [r.record for r in records.orderBy("record_no").collect()]
+    assert text == "\n".join(ordered) + "\n"
+    assert [r.record_no for r in records.orderBy("record_no").collect()] == list(range(len(ordered)))

@@ -301,8 +301,10 @@ def change_target_existence(requests: DataFrame, tables) -> DataFrame:
     """Per (entity, target_id) named by requests: does the row exist, and how
     many distinct requests name it.  Each entity probes its own table with a
     semi join; unknown entities are never found."""
+    # Checkpointed once: every entity's probe reads it, and a per-entity
+    # filter would otherwise be pushed below the aggregation in each branch.
     targets = (requests.where(F.col("target_id").isNotNull())
-               .groupBy("entity", "target_id").agg(F.count_distinct("seq").alias("requests")))
+               .groupBy("entity", "target_id").agg(F.count_distinct("seq").alias("requests"))).checkpoint()
     found = None
     for entity, table in ENTITY_TABLES.items():
         ids = tables[table].select(F.col("id").alias("__id"))

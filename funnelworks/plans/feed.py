@@ -16,8 +16,8 @@ Status requests fold together with the patches of their entity, so the last
 of a set_status and a status patch wins by seq, and a change aimed at a row
 deleted earlier in the epoch is rejected as an unknown target.  One gap to
 strict seq order remains: creates run before the epoch's deletes, so a create
-after the delete of the highest-id row takes the next id rather than reusing
-the freed one.  A smaller ``epoch_width`` narrows this down at the cost of
+after the delete of the highest-id row continues from that row's id and code
+instead of reusing them.  A smaller ``epoch_width`` narrows this down at the cost of
 more epochs.
 """
 

@@ -49,3 +49,24 @@ def test_ingest_stream_matches_batch_ingest(spark):
     want = ingest_change_requests(scan_table(spark, root, "change_requests"))
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_ingest_stream_restart_drops_late_redeliveries(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    feed = scan_table(spark, root, "change_requests")
+    work = tempfile.mkdtemp(prefix="fw-ingest-restart-", dir="/tmp")
+    _split_files(spark, feed, f"{work}/staged", 3)
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(f"{work}/staged") for f in fs if f.endswith(".parquet"))
+    inbox = f"{work}/inbox"
+    os.makedirs(inbox)
+    os.link(files[0], f"{inbox}/f0.parquet")
+    out, ck = f"{work}/out", f"{work}/ck"
+    s.start_ingest(s.read_stream(spark, inbox, "change_requests", 1), out, ck).awaitTermination()
+    for i, f in enumerate(files[1:], start=1):
+        os.link(f, f"{inbox}/f{i}.parquet")
+    os.link(files[0], f"{inbox}/late-copy.parquet")
+    s.start_ingest(s.read_stream(spark, inbox, "change_requests", 1), out, ck).awaitTermination()
+    got = s.ingested(spark, out)
+    want = ingest_change_requests(feed)
+    assert got.count() == want.count() == feed.select("seq").distinct().count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0

@@ -145,8 +145,9 @@ def request_counts_hourly(requests: DataFrame) -> DataFrame:
     many of them arrived more than an hour after ``at``."""
     late = F.col("received_at") > F.col("at") + F.expr("INTERVAL 1 HOUR")
     return (requests.dropDuplicates(["seq"])
-            .groupBy(F.date_trunc("hour", "at").cast("timestamp_ntz").alias("window_start"), "entity", "op")
-            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(late).alias("late")))
+            .groupBy(F.window("at", "1 hour").alias("__w"), "entity", "op")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(late).alias("late"))
+            .select(F.col("__w.start").alias("window_start"), "entity", "op", "requests", "late"))
 
 
 def product_units_daily(order_items: DataFrame, sales_orders: DataFrame) -> DataFrame:

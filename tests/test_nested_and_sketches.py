@@ -103,3 +103,32 @@ def test_scorecard_counts_the_check_rows(spark):
                 mine = [x for x in rows if x.table_name == table]
                 assert r.failures == len(mine) and r.failing_rows == len({x.id for x in mine})
     assert card[("leads", "required")].rows_checked == t["leads"].count()
+
+
+def _half_up(x, places):
+    from decimal import ROUND_HALF_UP, Decimal
+    return str(Decimal(str(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def _money(v, crore=True):
+    from decimal import Decimal
+    v = Decimal(str(v))
+    if crore and v >= 10_000_000:
+        return f"₹{_half_up(v / 10_000_000, 1)}Cr"
+    if v >= 100_000:
+        return f"₹{_half_up(v / 100_000, 1)}L"
+    if v >= 1000:
+        return f"₹{_half_up(v / 1000, 1)}K"
+    return f"₹{_half_up(v, 0)}" if v > 0 else "₹0"
+
+
+@pytest.mark.parametrize("range_", ["Yearly", "Quarterly", "Monthly", "Weekly"])
+def test_kpi_labels_equal_labels_of_the_kpis(spark, root, range_):
+    kpis = reports.run_order_kpis(spark, root, range_).first()
+    leads = reports.run_total_leads(spark, root).first().total_leads
+    labels = reports.run_report_kpi_labels(spark, root, range_).first()
+    conv = 100.0 * kpis.total_orders / leads if leads else 0.0
+    assert labels.rev == _money(kpis.total_revenue)
+    assert labels.avg == _money(kpis.avg_order_value, crore=False)
+    assert labels.leads == (f"{_half_up(leads / 1000, 1)}K" if leads >= 1000 else str(leads))
+    assert labels.conv == f"{_half_up(conv, 1)}%"

@@ -60,3 +60,30 @@ def test_clusters_on_odd_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     got = {tuple(r) for r in run_company_identity_clusters(spark, root).collect()}
     assert got == brute_force(root)
+
+
+def test_links_rebuild_the_clusters(spark):
+    from funnelworks.operators.identity import run_lead_identity_links
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    clusters = {(r.kind, r.id): r.cluster for r in run_company_identity_clusters(spark, root).collect()}
+    for node in clusters:
+        find(node)
+    for r in run_lead_identity_links(spark, root).collect():
+        assert r.link in ("phone", "email", "quotation")
+        a, b = find((r.from_kind, r.from_id)), find((r.to_kind, r.to_id))
+        if a != b:
+            parent[a] = b
+    groups = {}
+    for node in clusters:
+        groups.setdefault(find(node), set()).add(clusters[node])
+    assert all(len(labels) == 1 for labels in groups.values())
+    assert len(groups) == len(set(clusters.values()))

@@ -209,13 +209,17 @@ class FeedRun:
 
     def decisions(self) -> DataFrame:
         parts = [self.spark.read.parquet(f"{self._finished(e)}/decisions") for e in self.committed()]
+        if not parts:
+            return self.spark.createDataFrame(
+                [], "seq bigint, entity string, op string, accepted boolean, reason string")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
     def final_tables(self, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return self.tables_after(self.committed()[-1], stored)
+        done = self.committed()
+        return self.tables_after(done[-1], stored) if done else dict(stored)
 
 
 def feed_summary(decisions: DataFrame) -> DataFrame:

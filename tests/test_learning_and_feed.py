@@ -60,3 +60,14 @@ def test_changes_after_a_delete_in_the_same_epoch_are_rejected(spark):
     got = {r.seq: (r.accepted, r.reason) for r in decided.collect()}
     assert got[1] == (True, None) and got[3] == (False, "unknown target") and got[4] == (True, None)
     assert [(r.id, r.notes) for r in tables["opportunities"].collect()] == [(2, "kept")]
+
+
+def test_an_empty_feed_changes_nothing(spark):
+    import tempfile
+    from builders import bundle, opportunity
+    t = bundle(spark, opportunities=[opportunity(1)])
+    run = feed.FeedRun(spark, tempfile.mkdtemp(prefix="fw-feed-", dir="/tmp") + "/run")
+    stored = {n: t[n] for n in feed.BUSINESS_TABLES}
+    assert run.run(stored, t["change_requests"]) is True
+    assert run.decisions().count() == 0
+    assert run.final_tables(stored)["opportunities"].count() == 1

@@ -132,9 +132,18 @@ def keep_period(df: DataFrame, bounds: Bounds, column: str = "created_at") -> Da
     return df if bounds.everything else df.where(within(column, bounds))
 
 
-def data_clock(df: DataFrame, column: str = "created_at") -> dt.datetime | None:
-    """Latest stored time of a table: the default ``as_of`` of a report run."""
-    return df.agg(F.max(column)).first()[0]
+# ``as_of`` for tables that hold no rows: any period then selects nothing.
+EMPTY_CLOCK = dt.datetime(1970, 1, 1)
+
+
+def data_clock(*frames: DataFrame, column: str = "created_at") -> dt.datetime:
+    """Latest stored time of the first table that has one: the default
+    ``as_of`` of a report run (``EMPTY_CLOCK`` when all are empty)."""
+    for df in frames:
+        found = df.agg(F.max(column)).first()[0]
+        if found is not None:
+            return found
+    return EMPTY_CLOCK
 
 
 # --- the same periods as DuckDB predicates, for SQL cross-checks ----------

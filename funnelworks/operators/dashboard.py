@@ -149,7 +149,7 @@ def dashboard_period(spark: SparkSession, root: str, range_: str = "Yearly", as_
                      start=None, end=None):
     t = load_tables(spark, root)
     if as_of is None and range_ != "Custom":
-        as_of = data_clock(t.leads)
+        as_of = data_clock(t.leads, t.opportunities)
     return t, calendar_bounds(range_, as_of, start, end)
 
 

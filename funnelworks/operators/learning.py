@@ -62,12 +62,21 @@ def _fit_and_score(rows: DataFrame, label: str, categorical: list[str], numeric:
     rows = rows.checkpoint()
     labelled = rows.where(F.col(label).isNotNull())
     train = labelled.where(~held)
+    n_train = train.count()
+    if n_train == 0 or train.select(label).distinct().count() < 2:
+        # Nothing to learn from: every row gets the labelled base rate (0.5 with no labels).
+        rate = labelled.agg(F.avg(label)).first()[0]
+        scores = rows.select("id", F.lit(0.5 if rate is None else float(rate)).alias(score_name))
+        return Scored(scores, float("nan"), n_train, labelled.where(held).count())
     model = pipeline.fit(train)
     scored = model.transform(rows).withColumn(score_name, vector_to_array("probability")[1])
     test = scored.where(held & F.col(label).isNotNull())
-    auc = BinaryClassificationEvaluator(rawPredictionCol=score_name, labelCol=label,
-                                        metricName="areaUnderROC").evaluate(test)
-    return Scored(scored.select("id", score_name), float(auc), train.count(), test.count())
+    n_test = test.count()
+    auc = float("nan")
+    if n_test and test.select(label).distinct().count() == 2:
+        auc = BinaryClassificationEvaluator(rawPredictionCol=score_name, labelCol=label,
+                                            metricName="areaUnderROC").evaluate(test)
+    return Scored(scored.select("id", score_name), float(auc), n_train, n_test)
 
 
 # --- lead win scoring ----------------------------------------------------------
@@ -178,6 +187,8 @@ def forecast_backtest(spark: SparkSession, orders: DataFrame, horizon: int = 30,
     of the 28 days before them."""
     daily = daily_delivered_revenue(orders)
     last = daily.agg(F.max("day")).first()[0]
+    if last is None:
+        return float("nan"), float("nan")
     cut = last - dt.timedelta(days=horizon)
     fitted = revenue_forecast(spark, orders.where(F.to_date("created_at") <= F.lit(cut)), horizon, history_days)
     days = spark.range(1, horizon + 1).select(F.date_add(F.lit(cut), F.col("id").cast("int")).alias("day"))

@@ -74,12 +74,14 @@ def _write_once(df: DataFrame, batch_folder: str) -> None:
     df.write.mode("errorifexists").parquet(f"{batch_folder}/attempt={uuid.uuid4().hex[:12]}")
 
 
-def read_committed(spark: SparkSession, base: str) -> DataFrame:
+def read_committed(spark: SparkSession, base: str, schema) -> DataFrame:
     """One committed attempt of every micro-batch under ``base``, with its
-    ``batch_id``."""
+    ``batch_id``; no rows (with ``schema``) when no batch has committed."""
     folders = _Folders(spark, base)
     paths = [a for a in (folders.committed_attempt(f"{base}/{b}") for b in folders.children(base)
                          if b.startswith("batch_id=")) if a]
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
     return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
 
 
@@ -127,7 +129,9 @@ def start_ingest(requests: DataFrame, out_folder: str, checkpoint: str, once: bo
 
 
 def ingested(spark: SparkSession, out_folder: str) -> DataFrame:
-    return read_committed(spark, f"{out_folder}/requests").drop("batch_id")
+    from ..plans.requests import ingest_change_requests
+    schema = ingest_change_requests(spark.createDataFrame([], SCHEMAS["change_requests"])).schema
+    return read_committed(spark, f"{out_folder}/requests", schema).drop("batch_id")
 
 
 # --- running aggregates --------------------------------------------------------
@@ -172,10 +176,10 @@ KEYS = {"day": ["day"], "window_start": ["window_start", "entity", "op"],
         "product": ["day", "__k"]}
 
 
-def latest_result(spark: SparkSession, out_folder: str, keys: list[str]) -> DataFrame:
+def latest_result(spark: SparkSession, out_folder: str, keys: list[str], schema) -> DataFrame:
     """Current value of every group: its row from the newest micro-batch that
     changed it (one aggregation over the update folders)."""
-    updates = read_committed(spark, f"{out_folder}/updates")
+    updates = read_committed(spark, f"{out_folder}/updates", schema)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
     return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values])
@@ -198,14 +202,14 @@ def run_stream_order_revenue_by_day(spark, root, files_per_batch=None):
     out, ck = _folders(spark, "stream-revenue")
     agg = order_revenue_by_day(table_stream(spark, root, "sales_orders", files_per_batch))
     start_aggregate(agg, out, ck).awaitTermination()
-    return latest_result(spark, out, KEYS["day"])
+    return latest_result(spark, out, KEYS["day"], agg.schema)
 
 
 def run_stream_request_counts_hourly(spark, root, files_per_batch=None):
     out, ck = _folders(spark, "stream-requests")
     agg = request_counts_hourly(table_stream(spark, root, "change_requests", files_per_batch))
     start_aggregate(agg, out, ck).awaitTermination()
-    return latest_result(spark, out, KEYS["window_start"])
+    return latest_result(spark, out, KEYS["window_start"], agg.schema)
 
 
 def run_stream_product_units_daily(spark, root, files_per_batch=None):
@@ -213,7 +217,7 @@ def run_stream_product_units_daily(spark, root, files_per_batch=None):
     agg = product_units_daily(table_stream(spark, root, "order_items", files_per_batch),
                               scan_table(spark, root, "sales_orders"))
     start_aggregate(agg, out, ck).awaitTermination()
-    return latest_result(spark, out, KEYS["product"]).drop("__k")
+    return latest_result(spark, out, KEYS["product"], agg.schema).drop("__k")
 
 
 # --- the same final results in DuckDB SQL, for cross-checks ----------------

@@ -71,3 +71,10 @@ def test_an_empty_feed_changes_nothing(spark):
     assert run.run(stored, t["change_requests"]) is True
     assert run.decisions().count() == 0
     assert run.final_tables(stored)["opportunities"].count() == 1
+
+
+def test_scoring_without_labels_gives_the_base_rate(spark):
+    from builders import bundle, lead
+    t = bundle(spark, leads=[lead(1), lead(2)])
+    result = learning.lead_win_scoring(t["leads"], t["lead_products"])
+    assert {r.win_probability for r in result.scores.collect()} == {0.5}

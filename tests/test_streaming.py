@@ -36,8 +36,9 @@ def test_request_counts_survive_a_restart(spark):
     # A redelivered copy of the first file arrives late as well.
     os.link(files[0], f"{inbox}/late-copy.parquet")
     s.start_aggregate(s.request_counts_hourly(s.read_stream(spark, inbox, "change_requests", 1)), out, ck).awaitTermination()
-    got = {tuple(r) for r in s.latest_result(spark, out, s.KEYS["window_start"]).collect()}
-    want = {tuple(r) for r in s.request_counts_hourly(feed).collect()}
+    agg = s.request_counts_hourly(feed)
+    got = {tuple(r) for r in s.latest_result(spark, out, s.KEYS["window_start"], agg.schema).collect()}
+    want = {tuple(r) for r in agg.collect()}
     assert got == want
 
 

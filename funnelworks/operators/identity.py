@@ -7,10 +7,7 @@ quotation names the lead.  Links never use names.
 Each shared phone or email becomes a *star*: every record holding the key is
 linked to the key's smallest record, so a key shared by millions of records
 adds one edge per record, never all pairs.  Components are then found by
-iterated min-label propagation with pointer jumping (a label takes the label
-of its label), which needs a number of rounds logarithmic in the chain
-length.  Every round is checkpointed into the cluster's checkpoint folder,
-so lineage stays short and a lost executor only repeats one round.
+alternating star steps (``components``).
 """
 
 from __future__ import annotations
@@ -20,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import digits_only
 from ..sources.tables import load_tables
+from .components import connected_components
 
 # Node keys: leads keep their id, orders are shifted above every lead, so the
 # smallest node of a component is its smallest lead when it has one.
@@ -71,31 +69,12 @@ def lead_identity_links(leads: DataFrame, orders: DataFrame, quotations: DataFra
     return edges.select(*_kind_and_id("src", "from"), *_kind_and_id("dst", "to"), "link")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """node -> label, the smallest node of its component."""
-    pairs = edges.select("src", "dst")
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).dropDuplicates(["node"]).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("node").alias("__via"), F.col("label").alias("__next"))
-        jumped = (merged.join(hop, F.col("label") == F.col("__via"), "left")
-                  .select("node", F.least("label", F.coalesce("__next", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "__old"), "node")
-                   .where(F.col("label") != F.col("__old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def company_identity_clusters(leads: DataFrame, orders: DataFrame, quotations: DataFrame) -> DataFrame:
     """kind, id, cluster (lead:<id> or order:<id> of its smallest member, a
     lead when there is one) and cluster_size for every lead and order."""
-    nodes = identity_nodes(leads, orders).select("node")
-    labels = connected_components(nodes, identity_edges(leads, orders, quotations))
+    linked = connected_components(identity_edges(leads, orders, quotations)).withColumnRenamed("label", "__to")
+    labels = (identity_nodes(leads, orders).select("node").join(linked, "node", "left")
+              .select("node", F.coalesce("__to", "node").alias("label")))
     sizes = labels.groupBy(F.col("label").alias("__l")).agg(F.count(F.lit(1)).alias("cluster_size"))
     is_order = F.col("node") >= F.lit(ORDER_OFFSET)
     lab_order = F.col("label") >= F.lit(ORDER_OFFSET)

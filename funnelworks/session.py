@@ -8,6 +8,8 @@ invented here, so executors on any host see the same files.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,12 +27,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "funnelworks",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """A session with the settings every job here assumes (UTC, AQE on)."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "funnelworks",
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """A session with the settings every job here assumes (UTC, AQE on).  The
+    master and the number of shuffle partitions stay as the cluster sets them
+    unless given."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -40,10 +47,14 @@ def build_session(master: str = "local[*]", app: str = "funnelworks",
 
 def adopt_checkpoint_setting(spark: SparkSession) -> None:
     """Use the session's ``spark.checkpoint.dir`` for ``DataFrame.checkpoint``
-    when the context has no checkpoint folder yet."""
+    when the context has no checkpoint folder yet.  A session that runs in one
+    process on one machine (``local[...]``) gets a new temporary folder when
+    none is named; a cluster never does."""
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            named = tempfile.mkdtemp(prefix="funnelworks-")
         if named:
             sc.setCheckpointDir(named)
 

@@ -3,6 +3,7 @@
 import os
 import re
 
+from funnelworks.operators.components import connected_components
 from funnelworks.operators.identity import run_company_identity_clusters
 from oracle import duck
 
@@ -87,3 +88,18 @@ def test_links_rebuild_the_clusters(spark):
         groups.setdefault(find(node), set()).add(clusters[node])
     assert all(len(labels) == 1 for labels in groups.values())
     assert len(groups) == len(set(clusters.values()))
+
+
+def test_long_chain_folds_up(spark):
+    # A chain whose smallest ids sit at both ends and whose largest meet in the middle.
+    order = list(range(0, 60, 2)) + list(range(59, 0, -2))
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = {r.node: r.label for r in connected_components(edges).collect()}
+    assert got == {n: 0 for n in order}
+
+
+def test_components_of_odd_edges(spark):
+    edges = spark.createDataFrame([(5, 5), (None, 3), (9, 7), (7, 9), (7, 8), (2, 1)], "src long, dst long")
+    got = sorted((r.node, r.label) for r in connected_components(edges).collect())
+    assert got == [(1, 1), (2, 1), (7, 7), (8, 7), (9, 7)]
+    assert connected_components(edges.where("false")).count() == 0

@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words that a worker remembers before it starts over, about 200 bytes each.
@@ -91,20 +91,20 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def token_ids(documents: DataFrame, path: str, *columns: str, end_id: int | None = None) -> DataFrame:
-    """``columns`` of documents with ``ids``: every row's whole text encoded
-    without special tokens, then ``end_id`` if one is given.  A null text is
-    an empty one."""
-    spark: SparkSession = documents.sparkSession
-    spec = spark.sparkContext.broadcast(read_tokenizer(path))
-    end = b"" if end_id is None else end_id.to_bytes(4, "little")
+def token_ids(documents: DataFrame, path: str, *columns: str | Column, counts_only: bool = False) -> DataFrame:
+    """``columns`` of documents with ``ids``, every row's whole text encoded
+    without special tokens, or only with their number, ``n_tokens``.  A null
+    text is an empty one."""
+    spec = documents.sparkSession.sparkContext.broadcast(read_tokenizer(path))
     rows = documents.select(*columns, F.col("text").cast("binary").alias("text"))
-    schema = rows.drop("text").schema.add("ids", "binary")
+    out, kind = ("n_tokens", pa.int64()) if counts_only else ("ids", pa.binary())
+    schema = rows.drop("text").schema.add(out, "long" if counts_only else "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.shared(spec.value)
         for batch in batches:
-            ids = pa.array((i + end for i in encoder(t.as_py() for t in batch.column("text"))), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], "ids"])
+            found = encoder(t.as_py() for t in batch.column("text"))
+            ids = pa.array((len(i) // 4 for i in found) if counts_only else found, kind)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], out])
 
     return rows.mapInArrow(encode, schema)

@@ -33,7 +33,7 @@ def attempt_file(folder: str, suffix: str) -> str:
 
 def open_to_write(path: str):
     system, inner = located(path)
-    return system.open_output_stream(inner)
+    return system.open_output_stream(inner, compression=None)
 
 
 def open_to_read(path: str):

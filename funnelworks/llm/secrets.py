@@ -176,7 +176,9 @@ def run_secret_scan(spark, root: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(kinds, s["rule"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["rule"] == k)).cast("long").alias(f"n_{RULES[k].kind}") for k in range(3)]
-    return rows.select(F.col("row").alias("doc_id"), *counts,
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["rule"] == number)).cast("long").alias(f"n_{RULES[number].kind}")
+
+    return rows.select(F.col("row").alias("doc_id"), count(0), count(1), count(2),
                        F.sha2(listed(F.filter("spans", lambda s: s["rule"] < 3)), 256).alias("base_sha256"),
                        listed(F.col("spans")).alias("spans"))

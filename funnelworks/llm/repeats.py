@@ -130,6 +130,7 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import ahocorasick
 
     last, before = None, set()  # the anchor that a batch ended with, and its runs so far
+    place = None
     for batch in batches:
         codes: dict[bytes, str] = {}
 
@@ -137,8 +138,11 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return "".join([codes.get(w) or codes.setdefault(w, chr(0x10000 + len(codes))) for w in words.split()])
 
         rows = list(zip(*(batch.column(c).to_pylist() for c in ("anchor", "doc", "version", "first", "n", "around"))))
+        # Rows of documents that equal each other come at the same place.
+        rows = [r for r, p in zip(rows, [place, *(r[:4] for r in rows)]) if r[:4] != p]
         if not rows:
             continue
+        place = rows[-1][:4]
         located = {coded(r) for r in before} if rows[0][0] == last else set()
         texts = [coded(r[5]) if r[5] is not None else None for r in rows]
         seen, recurring = set(located), set(located)

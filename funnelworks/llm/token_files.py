@@ -16,6 +16,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from ..session import new_output_folder
 from ..sources.tables import table_path
 from .files import attempt_file, make_folder, open_to_read, open_to_write
-from .tokens import token_ids, tokenizer_path
+from .tokens import token_ids, tokenizer_path, vocabulary_size
 
 #: Magic, documents, tokens, coder states, code words, crc32 of the ids.
 HEADER = struct.Struct("<8sIQIQI")
@@ -52,7 +53,7 @@ class Table:
         shares = np.maximum(1, np.floor(counts / max(counts.sum(), 1) * total)).astype(np.int64)
         order = np.argsort(-shares, kind="stable")
         excess = int(shares.sum()) - total
-        if excess < 0:
+        if excess < 0 and len(ids):
             shares[order[0]] -= excess
         for k in order:  # the largest give what the smallest were lifted by
             if excess <= 0:
@@ -79,13 +80,16 @@ class Table:
             state = (whole << np.uint64(BITS)) + (state - whole * f) + c
         return state, np.concatenate(words[::-1] or [np.zeros(0, np.uint32)])
 
+    @cached_property
+    def symbol_at(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.ids), dtype=np.uint32), self.shares.astype(np.int64))
+
     def decode(self, state: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
-        symbol_at = np.repeat(np.arange(len(self.ids), dtype=np.uint32), self.shares.astype(np.int64))
         lanes, used = len(state), 0
         out = np.zeros((-(-n // lanes), lanes), np.uint32)
         for row in out:
             slot = state & np.uint64((1 << BITS) - 1)
-            symbol = symbol_at[slot]
+            symbol = self.symbol_at[slot]
             row[:] = symbol
             state = self.shares[symbol] * (state >> np.uint64(BITS)) + slot - self.starts[symbol]
             low = np.flatnonzero(state < LOW)
@@ -122,17 +126,16 @@ def read_block(table: Table, data: bytes) -> tuple[list[int | None], list[bytes]
             [joined[e - 4 * int(n):e] for e, n in zip(ends, lengths)])
 
 
-def count_ids(tokenised: DataFrame) -> Table:
+def count_ids(tokenised: DataFrame, kind: str) -> Table:
     """The shared table from counts over all rows; only one count per id of
     the vocabulary reaches the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-                if len(found) > len(total):
-                    total = np.pad(total, (0, len(found) - len(total)))
-                total[:len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
+            if len(found) > len(total):
+                total = np.pad(total, (0, len(found) - len(total)))
+            total[:len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
@@ -146,11 +149,14 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     (nulls first, repeated ids side by side) to new files under ``folder``;
     returns the shared table and the stored index of blocks.  A null or empty
     text is ``end_id`` alone; no documents give an empty index."""
-    spark, end = documents.sparkSession, end_id.to_bytes(4, "little")
-    token_ids(documents, tokenizer, F.col("doc_id").cast("long").alias("doc_id")).select(
+    spark = documents.sparkSession
+    # Until they are coded, ids take no more bytes than the vocabulary needs.
+    width = 2 if vocabulary_size(tokenizer) <= 1 << 16 else 4
+    kind, end = f"<u{width}", end_id.to_bytes(width, "little")
+    token_ids(documents, tokenizer, F.col("doc_id").cast("long").alias("doc_id"), width=width).select(
         "doc_id", F.concat("ids", F.lit(end)).alias("ids")).write.option("compression", "zstd").parquet(f"{folder}/ids")
     tokenised = spark.read.parquet(f"{folder}/ids")
-    table = count_ids(tokenised)
+    table = count_ids(tokenised, kind)
     shared = spark.sparkContext.broadcast(table)
     files = make_folder(f"{folder}/files")
 
@@ -171,7 +177,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
             for batch in batches:
                 for doc_id, found in zip(batch.column("doc_id"), batch.column("ids")):
                     doc_ids.append(doc_id.as_py())
-                    ids.append(found.as_py())
+                    ids.append(np.frombuffer(found.as_py(), kind).astype("<u4").tobytes())
                     waiting += len(ids[-1]) // 4
                     if waiting >= BLOCK:
                         flush()

@@ -12,6 +12,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,10 +92,17 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def token_ids(documents: DataFrame, path: str, *columns: str | Column, counts_only: bool = False) -> DataFrame:
+def vocabulary_size(path: str) -> int:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size()
+
+
+def token_ids(documents: DataFrame, path: str, *columns: str | Column, counts_only: bool = False,
+              width: int = 4) -> DataFrame:
     """``columns`` of documents with ``ids``, every row's whole text encoded
     without special tokens, or only with their number, ``n_tokens``.  A null
-    text is an empty one."""
+    text is an empty one.  ``width`` is the bytes an id takes, 2 or 4."""
     spec = documents.sparkSession.sparkContext.broadcast(read_tokenizer(path))
     rows = documents.select(*columns, F.col("text").cast("binary").alias("text"))
     out, kind = ("n_tokens", pa.int64()) if counts_only else ("ids", pa.binary())
@@ -104,7 +112,11 @@ def token_ids(documents: DataFrame, path: str, *columns: str | Column, counts_on
         encoder = TextEncoder.shared(spec.value)
         for batch in batches:
             found = encoder(t.as_py() for t in batch.column("text"))
-            ids = pa.array((len(i) // 4 for i in found) if counts_only else found, kind)
+            if counts_only:
+                found = (len(i) // 4 for i in found)
+            elif width == 2:
+                found = (np.frombuffer(i, "<u4").astype("<u2").tobytes() for i in found)
+            ids = pa.array(found, kind)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], out])
 
     return rows.mapInArrow(encode, schema)

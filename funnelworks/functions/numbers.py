@@ -30,12 +30,12 @@ def percentage(part: str | Column, whole: str | Column) -> Column:
     return F.coalesce(F.round(ratio, 2), F.lit(0)).cast(PERCENT)
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    return F.round(c.cast("decimal(38,6)"), places)
+#: Amounts before division: a quotient then keeps all its digits until it is rounded, once.
+AMOUNT = "decimal(26,6)"
 
 
 def _label(value: Column, places: int) -> Column:
-    return round_half_up(value, places).cast("string")
+    return F.round(value, places).cast("string")
 
 
 def money_label(value: str | Column, crore: bool = True) -> Column:
@@ -43,7 +43,7 @@ def money_label(value: str | Column, crore: bool = True) -> Column:
 
     Tiers: crore (1e7), lakh (1e5), thousand (1e3), whole rupees, else ₹0.
     """
-    v = col_of(value).cast("decimal(38,6)")
+    v = col_of(value).cast(AMOUNT)
     label = F.when(v >= F.lit(Decimal("100000")),
                    F.concat(F.lit("₹"), _label(v / F.lit(Decimal("100000")), 1), F.lit("L")))
     if crore:
@@ -60,14 +60,14 @@ def money_label(value: str | Column, crore: bool = True) -> Column:
 
 def lakh_label(value: str | Column) -> Column:
     """Always in lakhs to one place: ₹x.xL."""
-    v = F.coalesce(col_of(value).cast("decimal(38,6)"), F.lit(0))
+    v = F.coalesce(col_of(value).cast(AMOUNT), F.lit(0).cast(AMOUNT))
     return F.concat(F.lit("₹"), _label(v / F.lit(Decimal("100000")), 1), F.lit("L"))
 
 
 def count_label(n: str | Column) -> Column:
     """A count of 1000 or more as x.xK, else its digits."""
     v = col_of(n)
-    return F.when(v >= 1000, F.concat(_label(v.cast("decimal(38,6)") / F.lit(1000), 1), F.lit("K"))
+    return F.when(v >= 1000, F.concat(_label(v.cast(AMOUNT) / F.lit(Decimal("1000")), 1), F.lit("K"))
                   ).otherwise(v.cast("string"))
 
 

@@ -158,22 +158,22 @@ def _calendar_features(df: DataFrame, origin: dt.date) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, orders: DataFrame, horizon: int = 30,
-                     history_days: int = 90) -> DataFrame:
+                     half_life_days: int = 30) -> DataFrame:
     """day, forecast_revenue for the ``horizon`` days after the last day with
     Delivered revenue.  The model (trend + weekday effects) is fitted on the
-    last ``history_days`` of the daily series; days without revenue count as 0.
-    A short history follows recent shifts (older orders are mostly Delivered,
-    recent ones still open), which a year-long trend would overshoot."""
+    whole daily series; days without revenue count as 0.  A day's weight halves
+    every ``half_life_days``, which follows recent shifts (older orders are
+    mostly Delivered, recent ones still open) without leaving any day out."""
     daily = daily_delivered_revenue(orders)
-    last = daily.agg(F.max("day")).first()[0]
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
     if last is None:
         return spark.createDataFrame([], "day date, forecast_revenue double")
-    first = last - dt.timedelta(days=history_days - 1)
-    calendar = spark.range(history_days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
-    history = (calendar.join(daily, "day", "left").fillna(0.0, ["revenue"]))
+    calendar = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+    history = (calendar.join(daily, "day", "left").fillna(0.0, ["revenue"])
+               .withColumn("weight", F.pow(F.lit(0.5), F.datediff(F.lit(last), "day") / half_life_days)))
     feats = [f"dow{d}" for d in range(1, 7)] + ["t"]
     train = VectorAssembler(inputCols=feats, outputCol="features").transform(_calendar_features(history, first))
-    model = LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.0).fit(train)
+    model = LinearRegression(featuresCol="features", labelCol="revenue", weightCol="weight", regParam=0.0).fit(train)
     future = spark.range(1, horizon + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("day"))
     future = VectorAssembler(inputCols=feats, outputCol="features").transform(_calendar_features(future, first))
     return (model.transform(future)
@@ -181,7 +181,7 @@ def revenue_forecast(spark: SparkSession, orders: DataFrame, horizon: int = 30,
 
 
 def forecast_backtest(spark: SparkSession, orders: DataFrame, horizon: int = 30,
-                      history_days: int = 90) -> tuple[float, float]:
+                      half_life_days: int = 30) -> tuple[float, float]:
     """(model MAE, naive MAE) on the last ``horizon`` days, held out: the
     model is fitted on the days before them, the naive forecast is the mean
     of the 28 days before them."""
@@ -190,7 +190,7 @@ def forecast_backtest(spark: SparkSession, orders: DataFrame, horizon: int = 30,
     if last is None:
         return float("nan"), float("nan")
     cut = last - dt.timedelta(days=horizon)
-    fitted = revenue_forecast(spark, orders.where(F.to_date("created_at") <= F.lit(cut)), horizon, history_days)
+    fitted = revenue_forecast(spark, orders.where(F.to_date("created_at") <= F.lit(cut)), horizon, half_life_days)
     days = spark.range(1, horizon + 1).select(F.date_add(F.lit(cut), F.col("id").cast("int")).alias("day"))
     actual = days.join(daily, "day", "left").fillna(0.0, ["revenue"])
     recent = daily.where((F.col("day") > F.lit(cut - dt.timedelta(days=28))) & (F.col("day") <= F.lit(cut)))

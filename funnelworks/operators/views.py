@@ -622,3 +622,32 @@ SELECT p.id AS product_id, p.name AS product_name, lp.id AS variant_id, lp.varia
 FROM products p JOIN lead_products lp ON lp.product_id = p.id LEFT JOIN leads l ON lp.lead_id = l.id
 WHERE p.is_active AND lp.variant IS NOT NULL
 """
+
+
+# --- follow-ups ---------------------------------------------------------------
+
+PENDING_FOLLOWUPS_SQL = """
+SELECT l.id, l.lead_id, l.company_name, l.contact_person, l.phone, l.status, l.priority, l.followup_date,
+       date_diff('day', l.followup_date, CAST(c.at AS DATE)) AS days_overdue, l.assigned_to, e.name AS assigned_to_name,
+       count(*) OVER (PARTITION BY l.assigned_to) AS owner_pending
+FROM leads l CROSS JOIN (SELECT max(created_at) AS at FROM leads) c LEFT JOIN employees e ON e.id = l.assigned_to
+WHERE l.followup_date <= CAST(c.at AS DATE) AND coalesce(l.status, '') NOT IN ('Won', 'Lost')
+"""
+
+
+def pending_followups(leads: DataFrame, employees: DataFrame, as_of) -> DataFrame:
+    """Open leads whose follow-up date has come, as a call list: how many days
+    ago it was, the owner's name and how many such leads the owner has."""
+    day = F.lit(as_of).cast("date")
+    due = leads.where((F.col("followup_date") <= day) & F.coalesce(~F.col("status").isin("Won", "Lost"), F.lit(True)))
+    # Counted per owner before the join, so a busy owner's leads never share one task.
+    load = due.groupBy(F.col("assigned_to").alias("__owner")).agg(F.count(F.lit(1)).alias("owner_pending"))
+    named = with_employee_name(due, employees, "assigned_to", "assigned_to_name")
+    return named.join(load, F.col("assigned_to").eqNullSafe(F.col("__owner"))).select(
+        "id", "lead_id", "company_name", "contact_person", "phone", "status", "priority", "followup_date",
+        F.datediff(day, "followup_date").alias("days_overdue"), "assigned_to", "assigned_to_name", "owner_pending")
+
+
+def run_pending_followups(spark, root, as_of=None):
+    t = load_tables(spark, root)
+    return pending_followups(t.leads, t.employees, as_of or data_clock(t.leads))

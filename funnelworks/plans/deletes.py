@@ -36,12 +36,12 @@ CASCADES = {
 }
 
 
-def deleted_ids(requests: DataFrame, entity: str) -> DataFrame:
-    """Distinct ids named by delete requests of one entity (unknown ids are
-    harmless: they match nothing)."""
-    return (requests.where((F.col("entity") == entity) & (F.col("op") == "delete")
-                           & F.col("target_id").isNotNull())
-            .select(F.col("target_id").alias("__del")).distinct())
+def deleted_ids(tables, requests: DataFrame, entity: str) -> DataFrame:
+    """Distinct ids named by delete requests of one entity whose row exists;
+    deleting an unknown id leaves even rows that refer to it alone."""
+    named = (requests.where((F.col("entity") == entity) & (F.col("op") == "delete"))
+             .select(F.col("target_id").alias("__del")).distinct())
+    return named.join(tables[CASCADES[entity].table].select("id"), F.col("__del") == F.col("id"), "left_semi")
 
 
 def remove_rows(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def null_references(df: DataFrame, key: str, ids: DataFrame, table: str) -> Data
 def delete_cascade(tables, requests: DataFrame, entity: str) -> dict[str, DataFrame]:
     """New versions of every table the delete touches."""
     rule = CASCADES[entity]
-    ids = deleted_ids(requests, entity)
+    ids = deleted_ids(tables, requests, entity)
     out = {rule.table: remove_rows(tables[rule.table], "id", ids)}
     for child, fk in rule.children:
         out[child] = remove_rows(tables[child], fk, ids)
@@ -70,7 +70,7 @@ def delete_cascade(tables, requests: DataFrame, entity: str) -> dict[str, DataFr
 def delete_summary(tables, requests: DataFrame, entity: str, after: dict[str, DataFrame]) -> DataFrame:
     """table_name, rows_removed, rows_nulled, rows_after for each touched table."""
     rule = CASCADES[entity]
-    ids = deleted_ids(requests, entity)
+    ids = deleted_ids(tables, requests, entity)
     parts = []
     for name, key, kind in ([(rule.table, "id", "removed")] + [(c, fk, "removed") for c, fk in rule.children]
                             + [(o, fk, "nulled") for o, fk in rule.nulled]):

@@ -87,11 +87,24 @@ def apply_epoch(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[dict
                                 F.lit("unknown target").alias("reason")))
     requests = requests.join(stale.select(F.col("seq").alias("__stale")), F.col("seq") == F.col("__stale"),
                              "left_anti")
+    born = None
     for entity, build in CREATES:
         made = build(t, requests)
-        decided.append(_decisions(made.pop("results"), entity, "create"))
+        results = made.pop("results")
+        new = results.where("accepted").select(F.lit(entity).alias("__e"), F.col("id").alias("__t"), F.col("seq").alias("__born"))
+        born = new if born is None else born.unionByName(new)
+        decided.append(_decisions(results, entity, "create"))
         for table, rows in made.items():
             t[table] = t[table].unionByName(rows.select(*columns(table)))
+    # A request that came before its target was created found nothing; only
+    # deleting a lead is not refused then.
+    early = requests.where("op != 'create'").join(
+        born, (F.col("entity") == F.col("__e")) & (F.col("target_id") == F.col("__t")) & (F.col("__born") > F.col("seq")),
+        "left_semi").checkpoint()
+    harmless = F.expr("entity = 'lead' AND op = 'delete'")
+    decided.append(early.select("seq", "entity", "op", harmless.alias("accepted"),
+                                F.when(~harmless, F.lit("unknown target")).alias("reason")))
+    requests = requests.join(early.select(F.col("seq").alias("__early")), F.col("seq") == F.col("__early"), "left_anti")
     made = creates.replace_leads(t, requests)
     decided.append(_decisions(made.pop("results"), "lead", "replace"))
     t.update(made)
@@ -104,11 +117,13 @@ def apply_epoch(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[dict
             t[spec.table], dec = patches.patch_batch(t[spec.table], requests, entity)
         decided.append(_decisions(dec, entity, "patch"))
     for entity in deletes.CASCADES:
-        after = deletes.delete_cascade(t, requests, entity)
-        t.update(after)
-        ids = requests.where((F.col("entity") == entity) & (F.col("op") == "delete")).select(
-            "seq", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
-        decided.append(_decisions(ids, entity, "delete"))
+        asked = requests.where((F.col("entity") == entity) & (F.col("op") == "delete"))
+        found = (asked.groupBy("target_id").agg(F.min("seq").alias("__first"))
+                 .join(deletes.deleted_ids(t, requests, entity), F.col("target_id") == F.col("__del"), "left_semi"))
+        done = F.lit(entity == "lead") | F.col("__first").isNotNull()
+        decided.append(_decisions(asked.join(found.select("__first"), F.col("seq") == F.col("__first"), "left").select(
+            "seq", done.alias("accepted"), F.when(~done, F.lit("unknown target")).alias("reason")), entity, "delete"))
+        t.update(deletes.delete_cascade(t, requests, entity))
     out = decided[0]
     for d in decided[1:]:
         out = out.unionByName(d)
@@ -234,9 +249,10 @@ def table_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name in BUSINESS_TABLES:
         df = tables[name]
-        row_hash = F.xxhash64(*[F.col(c) for c in columns(name)])
-        fp = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_hash.cast("decimal(38,0)")).cast("string")
-                    .alias("fingerprint")).select(F.lit(name).alias("table_name"), "rows", "fingerprint")
+        # The hash passes over nulls, so each value is followed by whether it is one.
+        row_hash = F.xxhash64(*[x for c in columns(name) for x in (F.col(c), F.col(c).isNull())])
+        fp = df.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(row_hash.cast("decimal(38,0)")), F.lit(0))
+                    .cast("string").alias("content_hash")).select(F.lit(name).alias("table_name"), "row_count", "content_hash")
         out = fp if out is None else out.unionByName(fp)
     return out
 
@@ -251,6 +267,11 @@ def run_apply_change_feed(spark, root, epoch_width: int = 1_000_000):
     return feed_summary(run.decisions())
 
 
+def run_table_fingerprints(spark, root):
+    """Row count and content hash of every stored business table."""
+    return table_fingerprints(load_tables(spark, root))
+
+
 def run_feed_decisions(spark, root, epoch_width: int = 1_000_000):
     """Per request of the whole feed: entity, op, accepted and reject reason."""
     from ..session import new_output_folder
@@ -274,10 +295,10 @@ def run_resume_change_feed_after_stop(spark, root):
     stopped.run(stored, t.change_requests, width)
     straight = FeedRun(spark, new_output_folder(spark, "change-feed-straight"))
     straight.run(stored, t.change_requests, width)
-    a = table_fingerprints(stopped.final_tables(stored))
+    a = table_fingerprints(stopped.final_tables(stored)).toDF("table_name", "rows", "fingerprint")
     b = table_fingerprints(straight.final_tables(stored)).select(
-        F.col("table_name").alias("__t"), F.col("rows").alias("straight_rows"),
-        F.col("fingerprint").alias("straight_fingerprint"))
+        F.col("table_name").alias("__t"), F.col("row_count").alias("straight_rows"),
+        F.col("content_hash").alias("straight_fingerprint"))
     return (a.join(b, F.col("table_name") == F.col("__t")).drop("__t")
             .withColumn("matches", (F.col("rows") == F.col("straight_rows"))
                         & (F.col("fingerprint") == F.col("straight_fingerprint"))))

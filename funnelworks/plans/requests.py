@@ -26,8 +26,9 @@ def unique_requests(raw: DataFrame) -> DataFrame:
 def body_map(body: str | Column = "body") -> Column:
     """The parsed body, or null unless it is one complete JSON object."""
     b = F.col(body) if isinstance(body, str) else body
-    whole = F.trim(b).startswith("{") & F.trim(b).endswith("}")
-    return F.when(whole, F.from_json(b, BODY_MAP))
+    # Read as the only element of an array: the parser would ignore what follows a first object.
+    read = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{BODY_MAP}>", {"allowSingleQuotes": "false"})
+    return F.when(F.trim(b).startswith("{") & (F.size(read) == 1), read[0])
 
 
 def line_maps(m: Column, key: str) -> Column:

@@ -24,7 +24,7 @@ from ..functions.numbers import money_sum
 from ..plans.requests import parse_requests
 from ..session import new_output_folder
 from ..sources.schemas import SCHEMAS
-from ..sources.tables import scan_table
+from ..sources.tables import scan_table, table_path
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,7 +41,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def table_stream(spark: SparkSession, root: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stored ``<table>.parquet`` of a data folder, read as a stream."""
+    """The stored ``<table>.parquet`` of a data folder, one file or a folder of
+    parts, read as a stream."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_stream(spark, table_path(root, table), table, files_per_batch)
     return read_stream(spark, root, table, files_per_batch, f"{table}.parquet")
 
 

@@ -39,11 +39,12 @@ def test_lead_creates_take_consecutive_ids_and_skip_rejects(spark):
 def test_employee_emails_are_unique_ignoring_case(spark):
     t = bundle(spark, employees=[employee(1, user_id="ADMIN"), employee(2, user_id="E007", email="Known@x.test"),
                                  employee(3, user_id="SM010")], change_requests=[
-        req(1, "employee", "create", {"name": "A", "email": "known@X.test"}),
-        req(2, "employee", "create", {"name": "B", "email": "new@x.test", "role": "MANAGER"}),
-        req(3, "employee", "create", {"name": "C", "email": "NEW@x.test"}),
+        req(1, "employee", "create", {"name": "A", "email": "known@X.test", "is_active": 1}),
+        req(2, "employee", "create", {"name": "B", "email": "new@x.test", "role": "MANAGER", "is_active": 1}),
+        req(3, "employee", "create", {"name": "C", "email": "NEW@x.test", "is_active": 1}),
         req(4, "employee", "create", {"name": "D", "email": "d@x.test", "is_active": 3}),
-        req(5, "employee", "create", {"name": "E", "email": "e@x.test", "is_active": 0})])
+        req(5, "employee", "create", {"name": "E", "email": "e@x.test", "is_active": 0}),
+        req(6, "employee", "create", {"name": "F", "email": "f@x.test"})])
     made = creates.create_employees(t, t["change_requests"])
     got = results(made["results"])
     assert [got[s]["accepted"] for s in range(1, 6)] == [False, True, False, False, True]

@@ -83,3 +83,32 @@ def test_previous_in_key_crosses_chunks(spark):
     got = {(r.k, r.seq): r.prev for r in previous_in_key(df, "k", "seq", "v", "prev", width=3).collect()}
     assert got == {("a", 1): None, ("a", 2): 10, ("a", 5): 20, ("a", 9): 50, ("a", 13): 90,
                    ("b", 3): None, ("b", 4): 7}
+
+
+def test_labels_round_once(spark):
+    from decimal import Decimal
+
+    from funnelworks.functions.numbers import money_label, rate_label
+    df = spark.createDataFrame([(Decimal("104999.99"), 12.3499999999), (Decimal("104499999.00"), 12.35)], "v decimal(12,2), r double")
+    assert [tuple(r) for r in df.select(money_label("v"), rate_label("r")).collect()] == [("₹1.0L", "12.3%"), ("₹10.4Cr", "12.4%")]
+
+
+def test_only_one_whole_json_object_is_a_body(spark):
+    from funnelworks.plans.requests import body_map
+    # Damaged bodies made up for this test.
+    bodies = ['{"a":1}', ' {"a":{"b":[1]}} ', '{}', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}}', "{'a':1}", '{"a":', '[1]', '']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] is not None for r in df.select(body_map()).collect()] == [True] * 3 + [False] * 7
+
+
+def test_followups_match_their_statement(spark, sf0001):
+    from funnelworks.operators import views
+    from oracle import assert_same_rows, duck
+    assert_same_rows(views.run_pending_followups(spark, sf0001), duck(sf0001), views.PENDING_FOLLOWUPS_SQL)
+
+
+def test_streams_read_a_folder_of_parts(spark, sf0001, tmp_path):
+    from funnelworks.streaming import jobs as streams
+    spark.read.parquet(f"{sf0001}/sales_orders.parquet").repartition(4).write.parquet(f"{tmp_path}/sales_orders.parquet")
+    rows = lambda root: sorted(map(tuple, streams.run_stream_order_revenue_by_day(spark, root).collect()))
+    assert rows(str(tmp_path)) == rows(sf0001) != []

@@ -2,46 +2,44 @@
 and the previous value per key.
 
 New rows get consecutive ids in request order.  A global ``row_number``
-would pull every row into one task, so rows are cut into buckets by ranges
-of their ordering key, each bucket is counted (a tiny table, one row per
-bucket), running totals of those counts give every bucket its first number,
-and ``row_number`` runs inside each bucket only.
+would pull every row into one task, so rows are sorted into ranges, one per
+task, and stored with their place in their range.  The ranges are counted (a
+tiny table, one row each), and running totals of those counts give every range
+its first number.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
+from ..session import adopt_checkpoint_setting
+
+#: ``monotonically_increasing_id`` holds the partition above this many bits of the row's place.
+PLACE_BITS = 33
 
 
-def number_rows(df: DataFrame, order_cols: list[str], start: int, alias: str = "new_id",
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def number_rows(df: DataFrame, order_cols: list[str | Column], start: int, alias: str = "new_id",
+                ranges: int | None = None) -> DataFrame:
     """Adds ``alias`` = start + 1, start + 2, ... in the order of ``order_cols``.
 
-    The first ordering column must be numeric (a request ``seq``); buckets are
-    equal-width ranges of it.  The bucket table holds at most
-    ``count / rows_per_bucket + 1`` rows, so joining it back is a broadcast of
-    a known, small size.
+    Ranges are cut by all ordering columns from a sample of the rows, so they
+    stay even when most rows share the first column's value.  The result keeps
+    one partition per range, in order; ``ranges`` fixes their number.
     """
-    key = order_cols[0]
-    lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    if not n:
-        return df.withColumn(alias, F.lit(None).cast("long"))
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    keyed = df.withColumn("__bucket", ((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long"))
-    counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__c"))
-    # The window spans the bucket table only (bounded by ``buckets`` rows).
-    running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__bucket", F.coalesce(F.sum("__c").over(running), F.lit(0)).alias("__off"))
-    within = Window.partitionBy("__bucket").orderBy(*order_cols)
-    return (keyed.join(F.broadcast(offsets), "__bucket")
-            .withColumn(alias, (F.lit(start) + F.col("__off") + F.row_number().over(within)).cast("long"))
-            .drop("__bucket", "__off"))
+    adopt_checkpoint_setting(df.sparkSession)
+    ranged = df.repartitionByRange(ranges, *order_cols) if ranges else df.repartitionByRange(*order_cols)
+    # Stored once: the places must not change when a lost task runs again.
+    placed = ranged.sortWithinPartitions(*order_cols).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__at", PLACE_BITS)
+    counts = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__c"))
+    # The window spans one row per range.
+    running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__c").over(running), F.lit(0)).alias("__off"))
+    place = F.col("__at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return (placed.join(F.broadcast(offsets), part == F.col("__part"))
+            .withColumn(alias, (F.lit(start + 1) + F.col("__off") + place).cast("long"))
+            .drop("__at", "__part", "__off"))
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:

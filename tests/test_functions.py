@@ -72,8 +72,19 @@ def test_search_keeps_wildcards_and_literal_backslash(spark):
 def test_number_rows_equals_a_global_row_number(spark):
     seqs = [5, 3, 100, 7, 8, 42, 41, 1000, 2, 9]
     df = spark.createDataFrame([(s,) for s in seqs], "seq long")
-    got = {r.seq: r.new_id for r in number_rows(df, ["seq"], 10, rows_per_bucket=3).collect()}
+    got = {r.seq: r.new_id for r in number_rows(df, ["seq"], 10, ranges=3).collect()}
     assert got == {s: 10 + i + 1 for i, s in enumerate(sorted(seqs))}
+    assert number_rows(df.where("false"), ["seq"], 10).count() == 0
+
+
+def test_numbering_spreads_rows_that_share_a_time(spark):
+    # Made-up orders: all of one moment, but for one long before.
+    df = spark.range(1, 401).selectExpr("id", "if(id = 7, 0, 1700000000) AS at").repartition(5)
+    numbered = number_rows(df, [F.desc("at"), F.desc("id")], 0, ranges=4).withColumn("task", F.spark_partition_id())
+    rows = sorted(numbered.collect(), key=lambda r: r.new_id)
+    assert [r.new_id for r in rows] == list(range(1, 401))
+    assert [r.id for r in rows] == [k for k in range(400, 0, -1) if k != 7] + [7]
+    assert len({r.task for r in rows}) == 4 and [r.task for r in rows] == sorted(r.task for r in rows)
 
 
 def test_previous_in_key_crosses_chunks(spark):

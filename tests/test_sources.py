@@ -91,8 +91,8 @@ def test_csv_report_file_equals_ordered_records(spark):
     as_of = orders.agg({"created_at": "max"}).first()[0]
     out = tempfile.mkdtemp(prefix="fw-csv-", dir="/tmp") + "/report"
     path, records = exports.export_orders_csv(spark, orders, "Yearly", as_of, out, parts=4)
-    parts = [f for f in os.listdir(out + "/parts") if f.startswith("part-")]
-    assert len(parts) > 1
+    assert records.rdd.getNumPartitions() > 2
+    assert [f for f in os.listdir(out) if not f.startswith(".")] == [os.path.basename(path)]
     text = open(path.replace("file:", ""), encoding="utf-8").read()
     ordered = [r.record for r in records.orderBy("record_no").collect()]
     assert text == "\n".join(ordered) + "\n"

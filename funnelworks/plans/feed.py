@@ -23,6 +23,8 @@ more epochs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +57,19 @@ TOUCHES = {
 }
 
 
+def requested_kinds(requests: DataFrame) -> set[tuple[str, str]]:
+    """The known (entity, op) pairs that occur, so that only their handlers run."""
+    kind = F.concat_ws(" ", "entity", "op")
+    known = requests.where(kind.isin([" ".join(k) for k in TOUCHES]))
+    return {(r.entity, r.op) for r in known.select("entity", "op").distinct().collect()}
+
+
 def touched_tables(requests: DataFrame) -> set[str]:
-    """Tables an epoch's requests can change (from its few entity/op pairs)."""
-    pairs = {(r[0], r[1]) for r in requests.select("entity", "op").distinct().collect()}
-    return set().union(*[TOUCHES.get(p, set()) for p in pairs]) if pairs else set()
+    """Tables an epoch's requests can change."""
+    return set().union(*(TOUCHES[k] for k in requested_kinds(requests)))
+
+
+DECISION = "seq bigint, entity string, op string, accepted boolean, reason string"
 
 
 def _decisions(df: DataFrame, entity: str, op: str) -> DataFrame:
@@ -81,42 +92,54 @@ def apply_epoch(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[dict
     rejected as unknown targets, as they would be one request at a time.
     """
     t = dict(tables)
-    decided = []
-    stale = after_earlier_delete(requests).checkpoint()
-    decided.append(stale.select("seq", "entity", "op", F.lit(False).alias("accepted"),
-                                F.lit("unknown target").alias("reason")))
-    requests = requests.join(stale.select(F.col("seq").alias("__stale")), F.col("seq") == F.col("__stale"),
-                             "left_anti")
-    born = None
+    kinds = requested_kinds(requests)
+    decided = [requests.sparkSession.createDataFrame([], DECISION)]
+    if any(op == "delete" for _, op in kinds):
+        stale = after_earlier_delete(requests).checkpoint()
+        decided.append(stale.select("seq", "entity", "op", F.lit(False).alias("accepted"),
+                                    F.lit("unknown target").alias("reason")))
+        requests = requests.join(stale.select(F.col("seq").alias("__stale")), F.col("seq") == F.col("__stale"),
+                                 "left_anti")
+    born = []
     for entity, build in CREATES:
+        if (entity, "create") not in kinds:
+            continue
         made = build(t, requests)
         results = made.pop("results")
-        new = results.where("accepted").select(F.lit(entity).alias("__e"), F.col("id").alias("__t"), F.col("seq").alias("__born"))
-        born = new if born is None else born.unionByName(new)
+        born.append(results.where("accepted").select(
+            F.lit(entity).alias("__e"), F.col("id").alias("__t"), F.col("seq").alias("__born")))
         decided.append(_decisions(results, entity, "create"))
         for table, rows in made.items():
             t[table] = t[table].unionByName(rows.select(*columns(table)))
-    # A request that came before its target was created found nothing; only
-    # deleting a lead is not refused then.
-    early = requests.where("op != 'create'").join(
-        born, (F.col("entity") == F.col("__e")) & (F.col("target_id") == F.col("__t")) & (F.col("__born") > F.col("seq")),
-        "left_semi").checkpoint()
-    harmless = F.expr("entity = 'lead' AND op = 'delete'")
-    decided.append(early.select("seq", "entity", "op", harmless.alias("accepted"),
-                                F.when(~harmless, F.lit("unknown target")).alias("reason")))
-    requests = requests.join(early.select(F.col("seq").alias("__early")), F.col("seq") == F.col("__early"), "left_anti")
-    made = creates.replace_leads(t, requests)
-    decided.append(_decisions(made.pop("results"), "lead", "replace"))
-    t.update(made)
+    if born:
+        # A request that came before its target was created found nothing; only
+        # deleting a lead is not refused then.
+        early = requests.where("op != 'create'").join(
+            reduce(DataFrame.unionByName, born),
+            (F.col("entity") == F.col("__e")) & (F.col("target_id") == F.col("__t")) & (F.col("__born") > F.col("seq")),
+            "left_semi").checkpoint()
+        harmless = F.expr("entity = 'lead' AND op = 'delete'")
+        decided.append(early.select("seq", "entity", "op", harmless.alias("accepted"),
+                                    F.when(~harmless, F.lit("unknown target")).alias("reason")))
+        requests = requests.join(early.select(F.col("seq").alias("__early")), F.col("seq") == F.col("__early"), "left_anti")
+    if ("lead", "replace") in kinds:
+        made = creates.replace_leads(t, requests)
+        decided.append(_decisions(made.pop("results"), "lead", "replace"))
+        t.update(made)
     for entity, spec in patches.PATCHES.items():
-        if entity in ("quotation", "employee"):
+        status_op = {"quotation": "set_status", "employee": "set_active"}.get(entity)
+        if (entity, status_op) in kinds:
             # Status requests fold with the patches, so the last by seq wins.
             t[spec.table], (dec, status) = patches.patches_with_status(t[spec.table], requests, entity)
-            decided.append(_decisions(status, entity, "set_status" if entity == "quotation" else "set_active"))
-        else:
+            decided.append(_decisions(status, entity, status_op))
+        elif (entity, "patch") in kinds:
             t[spec.table], dec = patches.patch_batch(t[spec.table], requests, entity)
+        else:
+            continue
         decided.append(_decisions(dec, entity, "patch"))
     for entity in deletes.CASCADES:
+        if (entity, "delete") not in kinds:
+            continue
         asked = requests.where((F.col("entity") == entity) & (F.col("op") == "delete"))
         found = (asked.groupBy("target_id").agg(F.min("seq").alias("__first"))
                  .join(deletes.deleted_ids(t, requests, entity), F.col("target_id") == F.col("__del"), "left_semi"))
@@ -124,10 +147,7 @@ def apply_epoch(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[dict
         decided.append(_decisions(asked.join(found.select("__first"), F.col("seq") == F.col("__first"), "left").select(
             "seq", done.alias("accepted"), F.when(~done, F.lit("unknown target")).alias("reason")), entity, "delete"))
         t.update(deletes.delete_cascade(t, requests, entity))
-    out = decided[0]
-    for d in decided[1:]:
-        out = out.unionByName(d)
-    return t, out
+    return t, reduce(DataFrame.unionByName, decided)
 
 
 class FeedRun:
@@ -209,7 +229,8 @@ class FeedRun:
                 continue
             if stop_after is not None and applied >= stop_after:
                 return False
-            batch = prepared_requests(requests.where(F.col("__epoch") == epoch).drop("__epoch")).checkpoint()
+            batch = prepared_requests(requests.where(F.col("seq").between(
+                epoch * width, (epoch + 1) * width - 1)).drop("__epoch")).checkpoint()
             new_tables, decided = apply_epoch(tables, batch)
             out = self.epoch_folder(epoch, self._attempt(epoch))
             # Only the tables this epoch's requests can change are rewritten.
@@ -225,8 +246,7 @@ class FeedRun:
     def decisions(self) -> DataFrame:
         parts = [self.spark.read.parquet(f"{self._finished(e)}/decisions") for e in self.committed()]
         if not parts:
-            return self.spark.createDataFrame(
-                [], "seq bigint, entity string, op string, accepted boolean, reason string")
+            return self.spark.createDataFrame([], DECISION)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -40,23 +40,18 @@ class Scored:
     held_out_rows: int
 
 
-def _categorical(cols: list[str]) -> tuple[list, list[str]]:
-    stages, outs = [], []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep",
-                                    stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__i", outputCol=f"{c}__v", handleInvalid="keep"))
-        outs.append(f"{c}__v")
-    return stages, outs
+#: Slots for hashed text values; values that share one share a weight.
+TEXT_SLOTS = 1 << 10
 
 
 def _fit_and_score(rows: DataFrame, label: str, categorical: list[str], numeric: list[str],
                    estimator, score_name: str) -> Scored:
     """Train on labelled rows with id mod 5 != 0, score every row, and
     measure AUC on the labelled rows held out."""
-    stages, encoded = _categorical(categorical)
-    assembler = VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep")
-    pipeline = Pipeline(stages=stages + [assembler, estimator])
+    # Text values are free, so they are hashed rather than listed.
+    hasher = FeatureHasher(inputCols=categorical, outputCol="hashed", numFeatures=TEXT_SLOTS)
+    assembler = VectorAssembler(inputCols=["hashed", *numeric], outputCol="features", handleInvalid="keep")
+    pipeline = Pipeline(stages=[hasher, assembler, estimator])
     held = (F.col("id") % HOLD_OUT) == 0
     # Features are materialised once; fitting makes several passes over them.
     rows = rows.checkpoint()

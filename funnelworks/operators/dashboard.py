@@ -72,17 +72,24 @@ def opportunity_stage_funnel(opportunities: DataFrame, period: Bounds) -> DataFr
     return _share_funnel(keep_period(opportunities, period), "stage")
 
 
-def sales_by_category(leads: DataFrame, lead_products: DataFrame, period: Bounds, k: int = 5) -> DataFrame:
-    """Top product names by revenue among lines of Won leads in the period."""
+def _sales_per_name(leads: DataFrame, lead_products: DataFrame, period: Bounds) -> DataFrame:
+    """Lines of Won leads in the period, summed per product name ignoring case."""
     won = keep_period(leads, period).where(F.col("status") == WON).select(F.col("id").alias("__lead"))
     lines = lead_products.join(won, F.col("lead_id") == F.col("__lead"), "left_semi")
-    grouped = (lines.groupBy(F.lower("product_name").alias("__key"))
-               .agg(F.min("product_name").alias("category"),
-                    F.count_distinct("lead_id").alias("total_orders"),
-                    F.sum("quantity").cast("long").alias("units_sold"),
-                    money_sum("total_price").alias("revenue")))
-    return (grouped.orderBy(F.desc("revenue"), F.asc("__key")).limit(k)
-            .select("category", "total_orders", "units_sold", "revenue"))
+    return (lines.groupBy(F.lower("product_name").alias("__key"))
+            .agg(F.min("product_name").alias("category"),
+                 F.count_distinct("lead_id").alias("total_orders"),
+                 F.sum("quantity").cast("long").alias("units_sold"),
+                 money_sum("total_price").alias("revenue")))
+
+
+CATEGORY_COLUMNS = ["category", "total_orders", "units_sold", "revenue"]
+
+
+def sales_by_category(leads: DataFrame, lead_products: DataFrame, period: Bounds, k: int = 5) -> DataFrame:
+    """Top product names by revenue among lines of Won leads in the period."""
+    return (_sales_per_name(leads, lead_products, period).orderBy(F.desc("revenue"), F.asc("__key")).limit(k)
+            .select(*CATEGORY_COLUMNS))
 
 
 RECENT_COLUMNS = ["id", "lead_id", "company_name", "contact_person", "status", "priority",
@@ -105,42 +112,53 @@ def _as_array(df: DataFrame, keys: list, fields: list[str], alias: str, descendi
         F.transform("__a", lambda x: x["row"]).alias(alias))
 
 
-def _status_counts(leads: DataFrame, period: Bounds) -> DataFrame:
-    return keep_period(leads, period).groupBy(F.col("status").alias("stage")).agg(F.count(F.lit(1)).alias("count"))
+def _funnel_row(counts: DataFrame, alias: str, *totals: F.Column) -> DataFrame:
+    """Counts per stage folded into one row: the funnel as an array, largest
+    first, and ``totals`` over all stages."""
+    item = F.struct((-F.col("count")).alias("less"), F.col("stage").isNull().alias("unnamed"), "stage")
+    folded = counts.agg(F.sort_array(F.collect_list(item)).alias("__a"), F.sum("count").alias("__n"), *totals)
+    stages = F.transform("__a", lambda x: F.struct(
+        x["stage"].alias("stage"), (-x["less"]).alias("count"), percentage(-x["less"], F.col("__n")).alias("percentage")))
+    return folded.withColumn(alias, stages).drop("__a", "__n")
+
+
+def _category_row(per_name: DataFrame, k: int = 5) -> DataFrame:
+    """Revenue of all names and the top names in one row.  The rolled-up total
+    sorts before the names, so both come from the same top-k."""
+    ranked = (per_name.rollup("__key").agg(
+        F.grouping("__key").alias("__all"), F.min("category").alias("category"),
+        F.sum("total_orders").alias("total_orders"), F.sum("units_sold").alias("units_sold"),
+        money_sum("revenue").alias("revenue"))
+        .orderBy(F.desc("__all"), F.desc("revenue"), F.asc("__key")).limit(k + 1))
+    item = F.struct((-F.col("revenue")).alias("less"), "__key", F.struct(*CATEGORY_COLUMNS).alias("row"))
+    return ranked.agg(
+        F.coalesce(F.max(F.when(F.col("__all") == 1, F.col("revenue"))), F.lit(0)).alias("__lr"),
+        F.sort_array(F.collect_list(F.when(F.col("__all") == 0, item))).alias("__a")).select(
+        "__lr", F.transform("__a", lambda x: x["row"]).alias("salesByCategory"))
 
 
 def sales_dashboard(leads: DataFrame, lead_products: DataFrame, opportunities: DataFrame,
                     period: Bounds) -> DataFrame:
     """All five panels as one nested row, each array in its panel's order.
 
-    The headline counts are read off the per-status counts that also make
-    the funnel (one scan of the period's leads, its shuffle reused), and the
-    Won leads' lines feed both the revenue and the category panel.
+    The headline counts are read off the per-status counts that also make the
+    funnel, the Won opportunities' value off the per-stage counts, and the Won
+    leads' lines give both the revenue and the category panel.
     """
-    counts = _status_counts(leads, period)
-    headline = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("totalLeads"),
-                          F.coalesce(F.sum(F.when(F.col("stage") == WON, F.col("count"))), F.lit(0))
-                          .cast("long").alias("dealsWon"))
-    lead_rev = won_lead_revenue(leads, lead_products, period).withColumnRenamed("total_revenue", "__lr")
-    opp_rev = won_opportunity_revenue(opportunities, period).withColumnRenamed("total_revenue", "__or")
-    stats = side_by_side(headline, lead_rev, opp_rev).select(F.struct(
-        "totalLeads", "dealsWon", (F.col("__lr") + F.col("__or")).cast(SUM_MONEY).alias("totalRevenue"),
-        percentage("dealsWon", "totalLeads").alias("winRate")).alias("stats"))
+    by_status = keep_period(leads, period).groupBy(F.col("status").alias("stage")).agg(F.count(F.lit(1)).alias("count"))
+    pipeline = _funnel_row(
+        by_status, "pipeline", F.coalesce(F.sum("count"), F.lit(0)).alias("totalLeads"),
+        F.coalesce(F.sum(F.when(F.col("stage") == WON, F.col("count"))), F.lit(0)).alias("dealsWon"))
+    by_stage = keep_period(opportunities, period).groupBy("stage").agg(
+        F.count(F.lit(1)).alias("count"), money_sum(F.when(F.col("status") == WON, F.col("value"))).alias("won"))
+    opp = _funnel_row(by_stage, "opportunityPipeline", money_sum("won").alias("__or"))
+    categories = _category_row(_sales_per_name(leads, lead_products, period))
     recent = _as_array(recent_leads(leads, period), [F.col("created_at"), F.col("id")],
                        RECENT_COLUMNS, "recentLeads", descending=True)
-
-    def funnel(df, alias):
-        return _as_array(df, [-F.col("count"), F.col("stage").isNull(), F.col("stage")],
-                         ["stage", "count", "percentage"], alias)
-
-    total = F.sum("count").over(Window.partitionBy())
-    shares = counts.select("stage", "count", percentage(F.col("count"), total).alias("percentage"))
-    pipeline = funnel(shares, "pipeline")
-    categories = _as_array(sales_by_category(leads, lead_products, period),
-                           [-F.col("revenue"), F.lower("category")],
-                           ["category", "total_orders", "units_sold", "revenue"], "salesByCategory")
-    opp = funnel(opportunity_stage_funnel(opportunities, period), "opportunityPipeline")
-    return side_by_side(stats, recent, pipeline, categories, opp)
+    return side_by_side(pipeline, opp, categories, recent).select(
+        F.struct("totalLeads", "dealsWon", (F.col("__lr") + F.col("__or")).cast(SUM_MONEY).alias("totalRevenue"),
+                 percentage("dealsWon", "totalLeads").alias("winRate")).alias("stats"),
+        "recentLeads", "pipeline", "salesByCategory", "opportunityPipeline")
 
 
 # --- jobs over stored tables ----------------------------------------------

@@ -9,6 +9,8 @@ table is scanned once however many rules it has.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,17 +133,27 @@ def check_unique(tables) -> DataFrame:
 
 
 def check_references(tables) -> DataFrame:
-    """Non-null foreign keys whose parent id does not exist (anti joins)."""
-    out = None
+    """Non-null foreign keys whose parent id does not exist: one join per
+    parent table, over the keys of every table that refers to it.
+
+    An outer join, since an anti join would be pushed below the union and done
+    once per referring table.
+    """
+    referring: dict[str, dict[str, list[str]]] = {}
     for table, spec in SPECS.items():
         for column, parent in spec.references:
-            parents = tables[parent].select(F.col("id").alias("__pid"))
-            rows = (tables[table].where(F.col(column).isNotNull())
-                    .join(parents, F.col(column) == F.col("__pid"), "left_anti")
-                    .select(F.lit(table).alias("table_name"), "id", F.lit(column).alias("column_name"),
-                            F.col(column).alias("missing")))
-            out = rows if out is None else out.unionByName(rows)
-    return out
+            referring.setdefault(parent, {}).setdefault(table, []).append(column)
+
+    def keys(table: str, columns: list[str]) -> DataFrame:
+        named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing")) for c in columns])
+        return (tables[table].select(F.lit(table).alias("table_name"), "id", F.explode(named).alias("k"))
+                .select("table_name", "id", "k.*").where(F.col("missing").isNotNull()))
+
+    return reduce(DataFrame.unionByName, (
+        reduce(DataFrame.unionByName, (keys(t, c) for t, c in children.items())).join(
+            tables[parent].select(F.col("id").alias("__pid")), F.col("missing") == F.col("__pid"), "left")
+        .where(F.col("__pid").isNull()).drop("__pid")
+        for parent, children in referring.items()))
 
 
 CHECKS = {"required": check_required, "domains": check_domains, "unique": check_unique,
@@ -255,12 +267,11 @@ def duplicate_lead_members(leads: DataFrame) -> DataFrame:
 
 
 def duplicate_lead_groups(leads: DataFrame) -> DataFrame:
-    """Leads sharing a normalised company name and phone digits."""
-    keys = lead_identity_keys(leads)
-    return (keys.groupBy("company_key", "phone_key")
-            .agg(F.count(F.lit(1)).alias("leads"), F.sort_array(F.collect_list("id")).alias("lead_ids"),
-                 F.min("id").alias("first_id"))
-            .where(F.col("leads") >= 2))
+    """Leads sharing a normalised company name and phone digits.  Repeated
+    pairs are found first, so ids are gathered for those alone."""
+    return (duplicate_lead_members(leads).groupBy("company_key", "phone_key")
+            .agg(F.first("leads").alias("leads"), F.sort_array(F.collect_list("id")).alias("lead_ids"),
+                 F.first("first_id").alias("first_id")))
 
 
 # --- jobs over stored tables ----------------------------------------------

@@ -34,6 +34,27 @@ def delivered(orders: DataFrame, period: Bounds) -> DataFrame:
     return keep_period(orders, period).where(F.col("status") == DELIVERED)
 
 
+def revenue_buckets(orders: DataFrame, range_: str, period: Bounds) -> DataFrame:
+    """Delivered orders per weekday, month, year or date: its order ``__k``,
+    name, val (revenue), orders, and priced (orders with an amount)."""
+    def label(labels: list[str]) -> F.Column:
+        return F.element_at(F.array(*map(F.lit, labels)), F.col("__k"))
+
+    key, name = {
+        "Weekly": (F.dayofweek("created_at"), label(WEEKDAY_LABELS)),
+        "Quarterly": (F.month("created_at"), label(MONTH_LABELS)),
+        "Yearly": (F.year("created_at"), F.col("__k").cast("string")),
+    }.get(range_, (F.to_date("created_at"), F.date_format("__k", "yyyy-MM-dd")))
+    return (delivered(orders, period).groupBy(key.alias("__k"))
+            .agg(money_sum("total_amount").alias("val"), F.count(F.lit(1)).alias("orders"),
+                 F.count("total_amount").alias("priced"))
+            .withColumn("name", name))
+
+
+#: Dates that a Custom series shows.
+CUSTOM_DATES = 30
+
+
 def revenue_series(orders: DataFrame, range_: str, as_of=None, start=None, end=None) -> DataFrame:
     """Delivered revenue bucketed by weekday, date, month or year.
 
@@ -41,25 +62,8 @@ def revenue_series(orders: DataFrame, range_: str, as_of=None, start=None, end=N
     weekdays), Monthly and Custom by date, Quarterly by month number and
     Yearly by calendar year.  Custom keeps only the first 30 dates.
     """
-    period = rolling_bounds(range_, as_of, start, end)
-    rows = delivered(orders, period)
-    val = money_sum("total_amount").alias("val")
-    if range_ == "Weekly":
-        out = (rows.groupBy(F.dayofweek("created_at").alias("__k")).agg(val)
-               .withColumn("name", F.element_at(F.array(*map(F.lit, WEEKDAY_LABELS)), F.col("__k"))))
-    elif range_ == "Quarterly":
-        out = (rows.groupBy(F.month("created_at").alias("__k")).agg(val)
-               .withColumn("name", F.element_at(F.array(*map(F.lit, MONTH_LABELS)), F.col("__k"))))
-    elif range_ == "Yearly":
-        out = (rows.groupBy(F.year("created_at").alias("__k")).agg(val)
-               .withColumn("name", F.col("__k").cast("string")))
-    else:
-        out = (rows.groupBy(F.to_date("created_at").alias("__k")).agg(val)
-               .withColumn("name", F.date_format("__k", "yyyy-MM-dd")))
-    out = out.orderBy("__k")
-    if range_ == "Custom":
-        out = out.limit(30)
-    return out.select("name", "val")
+    out = revenue_buckets(orders, range_, rolling_bounds(range_, as_of, start, end)).orderBy("__k")
+    return (out.limit(CUSTOM_DATES) if range_ == "Custom" else out).select("name", "val")
 
 
 def lead_sources(leads: DataFrame) -> DataFrame:
@@ -148,17 +152,17 @@ def export_rows(orders: DataFrame, period: Bounds) -> DataFrame:
                     F.date_format("created_at", "yyyy-MM-dd").alias("created_date")))
 
 
+def _kpi_labels() -> list[F.Column]:
+    """Labels of total_revenue, total_leads, total_orders and avg_order_value."""
+    rate = F.coalesce(F.try_divide(F.col("total_orders").cast("double") * 100.0,
+                                   F.col("total_leads").cast("double")), F.lit(0.0))
+    return [money_label("total_revenue").alias("rev"), count_label("total_leads").alias("leads"),
+            rate_label(rate).alias("conv"), money_label("avg_order_value", crore=False).alias("avg")]
+
+
 def report_kpi_labels(orders: DataFrame, leads: DataFrame, period: Bounds) -> DataFrame:
     """Display labels of revenue, lead total, conversion and average value."""
-    kpis = order_kpis(orders, period)
-    return (side_by_side(kpis, total_leads(leads)).select(
-        "total_revenue", "avg_order_value", "total_leads", "total_orders",
-        F.coalesce(F.try_divide(F.col("total_orders").cast("double") * 100.0,
-                                F.col("total_leads").cast("double")), F.lit(0.0)).alias("__c"))
-        .select(money_label("total_revenue").alias("rev"),
-                count_label("total_leads").alias("leads"),
-                rate_label("__c").alias("conv"),
-                money_label("avg_order_value", crore=False).alias("avg")))
+    return side_by_side(order_kpis(orders, period), total_leads(leads)).select(*_kpi_labels())
 
 
 def _ordered_array(df: DataFrame, keys: list, fields: list, alias: str) -> DataFrame:
@@ -193,17 +197,17 @@ def sales_report(orders: DataFrame, order_items: DataFrame, leads: DataFrame, em
     report has always displayed it.
     """
     period = rolling_bounds(range_, as_of, start, end)
-    series = revenue_series(orders, range_, as_of, start, end)
-    if range_ == "Weekly":
-        series_key = [F.array_position(F.array(*map(F.lit, WEEKDAY_LABELS)), F.col("name"))]
-    elif range_ == "Quarterly":
-        series_key = [F.array_position(F.array(*map(F.lit, MONTH_LABELS)), F.col("name"))]
-    else:
-        series_key = [F.col("name")]
-    revenue = _ordered_array(series, series_key, ["name", "val"], "revenue")
+    # One pass over the period's orders gives the series and the KPIs.
+    bucket = F.struct("__k", F.struct("name", "val").alias("row"))
+    money = revenue_buckets(orders, range_, period).agg(
+        F.sort_array(F.collect_list(bucket)).alias("__b"), money_sum("val").alias("total_revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        F.coalesce(F.try_divide(F.sum("val").cast(SUM_MONEY), F.sum("priced").cast("decimal(14,0)")), F.lit(0))
+        .cast("decimal(16,6)").alias("avg_order_value"))
+    shown = F.slice("__b", 1, CUSTOM_DATES) if range_ == "Custom" else F.col("__b")
+    money = money.withColumn("revenue", F.transform(shown, lambda x: x["row"])).drop("__b")
     sources = _ordered_array(lead_sources(leads), [-F.col("value"), F.col("name")],
                              ["name", "value"], "sources")
-    kpis = report_kpi_labels(orders, leads, period).select(F.struct("rev", "leads", "conv", "avg").alias("kpis"))
     products = _ordered_array(product_performance(orders, order_items, period),
                               [-F.col("sold"), F.lower("name")], ["name", "sold", "target", "prod"],
                               "products")
@@ -213,7 +217,8 @@ def sales_report(orders: DataFrame, order_items: DataFrame, leads: DataFrame, em
     leaderboard = _ordered_array(
         board, [-F.col("revenue"), F.col("assigned_to").isNull(), F.col("assigned_to")],
         ["name", "leads", "conversion", F.col("revenue_label").alias("revenue")], "leaderboard")
-    nested = side_by_side(revenue, sources, kpis, products, leaderboard)
+    nested = side_by_side(money, total_leads(leads), sources, products, leaderboard).withColumn(
+        "kpis", F.struct(*_kpi_labels()))
     return nested.select(_or_placeholder("revenue"), _or_placeholder("sources"), "kpis",
                          _or_placeholder("products"), _or_placeholder("leaderboard"))
 

@@ -68,6 +68,14 @@ def keep_ids(df: DataFrame, ids, key: str = "id") -> DataFrame:
     return df.where(F.col(key).isin(list(ids)))
 
 
+def lines_shown(lines: DataFrame, key: str, rows: DataFrame, limit: int | None) -> DataFrame:
+    """The lines of a page's rows.  Without a limit all lines stay: the later
+    join to the rows leaves out strays by itself."""
+    if limit is None:
+        return lines
+    return lines.join(rows.select(F.col("id").alias("__shown")), F.col(key) == F.col("__shown"), "left_semi")
+
+
 # --- leads ----------------------------------------------------------------
 
 def filter_leads(leads: DataFrame, status=None, priority=None, search=None) -> DataFrame:
@@ -93,8 +101,7 @@ def list_leads(leads, lead_products, products, employees, status=None, priority=
                page: int = 1, limit: int | None = 100) -> DataFrame:
     rows = cut_page(filter_leads(leads, status, priority, search), page, limit)
     rows = with_employee_name(rows, employees, "assigned_to", "assigned_to_name")
-    lines = catalogue_lines(lead_products.join(rows.select(F.col("id").alias("__l")),
-                                               F.col("lead_id") == F.col("__l"), "left_semi"), products)
+    lines = catalogue_lines(lines_shown(lead_products, "lead_id", rows, limit), products)
     out = nest_children(rows, lines, "id", "lead_id", LEAD_LINE_FIELDS, "products")
     return sort_newest(out.select(*columns("leads"), "assigned_to_name", "products"))
 
@@ -128,7 +135,10 @@ def product_catalog(products: DataFrame, lead_products: DataFrame, leads: DataFr
     """Active products, each with every lead line naming it with a variant,
     sorted by variant then line id (not deduplicated)."""
     active = where_all(products.where(F.col("is_active")), search_any(PRODUCT_SEARCH, search))
-    variants = product_variants(lead_products, leads)
+    # Lines of products that are not shown are dropped before any is gathered.
+    shown = lead_products.join(active.select(F.col("id").alias("__shown")), F.col("product_id") == F.col("__shown"),
+                               "left_semi")
+    variants = product_variants(shown, leads)
     out = nest_children(active, variants, "id", "product_id", variant_fields(), "variants",
                         sort_by=["variant", "id"])
     return out.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
@@ -183,10 +193,10 @@ def list_quotations(quotations, quotation_items, employees, status=None, search=
     rows = cut_page(where_all(quotations, equals_ignoring_case("status", status),
                               search_any(QUOTATION_SEARCH, search)), page, limit)
     rows = with_employee_name(rows, employees, "created_by", "created_by_name")
-    lines = quotation_items.join(rows.select(F.col("id").alias("__q")),
-                                 F.col("quotation_id") == F.col("__q"), "left_semi")
-    rows = with_child_count(rows, lines, "id", "quotation_id", "item_count", distinct="id")
-    out = nest_children(rows, lines, "id", "quotation_id", QUOTE_LINE_FIELDS, "products")
+    out = nest_children(rows, lines_shown(quotation_items, "quotation_id", rows, limit), "id", "quotation_id",
+                        QUOTE_LINE_FIELDS, "products")
+    ids = F.array_compact(F.array_distinct(F.transform("products", lambda x: x["id"])))
+    out = out.withColumn("item_count", F.size(ids).cast("long"))
     return sort_newest(out.select(*columns("quotations"), "created_by_name", "item_count", "products"))
 
 
@@ -211,16 +221,16 @@ def list_orders(orders, order_items, employees, status=None, search=None, range_
                 start=None, end=None, page: int = 1, limit: int | None = 10) -> DataFrame:
     rows = cut_page(filter_orders(orders, status, search, range_, as_of, start, end), page, limit)
     rows = with_employee_name(rows, employees, "sales_rep_id", "sales_rep_name")
-    lines = order_items.join(rows.select(F.col("id").alias("__o")),
-                             F.col("order_id") == F.col("__o"), "left_semi")
-    rows = with_child_count(rows, lines, "id", "order_id", "item_count")
+    rows = with_child_count(rows, lines_shown(order_items, "order_id", rows, limit), "id", "order_id", "item_count")
     return sort_newest(rows.select(*columns("sales_orders"), "sales_rep_name", "item_count"))
 
 
-def order_detail(orders, order_items, employees, ids) -> DataFrame:
-    rows = with_employee_name(keep_ids(orders, ids), employees, "sales_rep_id", "sales_rep_name")
-    lines = order_items.join(rows.select(F.col("id").alias("__o")),
-                             F.col("order_id") == F.col("__o"), "left_semi")
+def order_detail(orders, order_items, employees, ids=None) -> DataFrame:
+    """Orders with all their lines; every order when no ids are given."""
+    rows = orders if ids is None else keep_ids(orders, ids)
+    lines = order_items if ids is None else order_items.join(
+        rows.select(F.col("id").alias("__o")), F.col("order_id") == F.col("__o"), "left_semi")
+    rows = with_employee_name(rows, employees, "sales_rep_id", "sales_rep_name")
     out = nest_children(rows, lines, "id", "order_id", columns("order_items"), "items")
     return out.select(*columns("sales_orders"), "sales_rep_name", "items")
 
@@ -235,11 +245,15 @@ def jobs_with_customer(jobs, orders, employees) -> DataFrame:
     return out.select(*columns("production_jobs"), "customer_name", "assigned_to_name")
 
 
-def filter_jobs(jobs, orders, employees, status=None, stage=None, search=None, range_=None,
-                as_of=None, start=None, end=None) -> DataFrame:
+def _jobs_of(jobs, status=None, stage=None, range_=None, as_of=None, start=None, end=None) -> DataFrame:
     period = rolling_bounds(range_, as_of, start, end, otherwise="all")
-    base = where_all(keep_period(jobs, period), equals_ignoring_case("status", status),
+    return where_all(keep_period(jobs, period), equals_ignoring_case("status", status),
                      equals_ignoring_case("stage", stage))
+
+
+def filter_jobs(jobs, orders, employees, status=None, stage=None, search=None, range_=None,
+                as_of=None, start=None, end=None) -> DataFrame:
+    base = _jobs_of(jobs, status, stage, range_, as_of, start, end)
     # Search covers the joined customer name, so it runs after the lookup.
     return where_all(jobs_with_customer(base, orders, employees), search_any(JOB_SEARCH, search))
 
@@ -290,6 +304,8 @@ def list_predicate_rows(t, view: str, **filters) -> DataFrame:
         return filter_orders(t.sales_orders, filters.get("status"), filters.get("search"),
                              filters.get("range_"), filters.get("as_of"), filters.get("start"),
                              filters.get("end"))
+    if view == "list_jobs" and not filters.get("search"):  # nothing to look up
+        return _jobs_of(t.production_jobs, **{k: v for k, v in filters.items() if k != "search"})
     if view == "list_jobs":
         return filter_jobs(t.production_jobs, t.sales_orders, t.employees, filters.get("status"),
                            filters.get("stage"), filters.get("search"), filters.get("range_"),
@@ -299,18 +315,18 @@ def list_predicate_rows(t, view: str, **filters) -> DataFrame:
 
 def change_target_existence(requests: DataFrame, tables) -> DataFrame:
     """Per (entity, target_id) named by requests: does the row exist, and how
-    many distinct requests name it.  Each entity probes its own table with a
-    semi join; unknown entities are never found."""
+    many distinct requests name it.  Each table's ids are kept where a target
+    names them, so the few targets travel and not the ids; unknown entities are
+    never found."""
     # Checkpointed once: every entity's probe reads it, and a per-entity
     # filter would otherwise be pushed below the aggregation in each branch.
     targets = (requests.where(F.col("target_id").isNotNull())
                .groupBy("entity", "target_id").agg(F.count_distinct("seq").alias("requests"))).checkpoint()
     found = None
     for entity, table in ENTITY_TABLES.items():
-        ids = tables[table].select(F.col("id").alias("__id"))
-        hit = (targets.where(F.col("entity") == entity)
-               .join(ids, F.col("target_id") == F.col("__id"), "left_semi")
-               .select("entity", "target_id"))
+        named = targets.where(F.col("entity") == entity).select("target_id")
+        hit = (tables[table].select("id").join(named, F.col("id") == F.col("target_id"), "left_semi").distinct()
+               .select(F.lit(entity).alias("entity"), F.col("id").alias("target_id")))
         found = hit if found is None else found.unionByName(hit)
     flags = found.withColumn("__found", F.lit(True))
     return (targets.join(flags, ["entity", "target_id"], "left")

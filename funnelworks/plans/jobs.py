@@ -19,8 +19,11 @@ from .requests import ingest_change_requests, quarantined
 
 def write_outputs(spark: SparkSession, folder: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write each frame as Parquet under ``folder`` (concurrently) and read
-    them back."""
+    them back.  ``_COMPLETE`` is written last: a folder without it is what a
+    failed run left behind and must not be used."""
     write_parquet_all(frames, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_COMPLETE")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
     return read_parquet_all(spark, frames, folder)
 
 

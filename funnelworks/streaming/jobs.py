@@ -92,9 +92,12 @@ def read_committed(spark: SparkSession, base: str, schema) -> DataFrame:
 def _batch_writer(out_folder: str, split=None):
     """foreachBatch sink: each micro-batch id owns one folder per output."""
     def write(df: DataFrame, batch_id: int) -> None:
-        parts = split(df) if split else {"rows": df}
-        for name, part in parts.items():
-            _write_once(part, f"{out_folder}/{name}/batch_id={batch_id}")
+        df.persist()  # read by every output
+        try:
+            for name, part in (split(df) if split else {"rows": df}).items():
+                _write_once(part, f"{out_folder}/{name}/batch_id={batch_id}")
+        finally:
+            df.unpersist()
     return write
 
 

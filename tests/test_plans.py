@@ -7,6 +7,7 @@ import os
 import pytest
 
 from funnelworks.operators import dashboard, insights, lead_analytics, quality, reports, views
+from funnelworks.sources.schemas import SPECS
 
 READ_QUERIES = [
     dashboard.run_sales_dashboard, dashboard.run_dashboard_stats, reports.run_sales_report,
@@ -51,3 +52,26 @@ def test_only_needed_columns_are_read(spark, root):
     text = plan_text(reports.run_order_kpis(spark, root))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("notes" not in s and "shipping_address" not in s for s in schemas)
+
+
+def scans(df, table):
+    """How often the plan reads a table."""
+    return sum(line.startswith("Location") and f"/{table}.parquet" in line for line in plan_text(df).splitlines())
+
+
+@pytest.mark.parametrize("run, expected", [
+    (dashboard.run_sales_dashboard, {"leads": 3, "lead_products": 1, "opportunities": 1}),
+    (reports.run_sales_report, {"sales_orders": 3, "order_items": 1, "leads": 3}),
+    (quality.run_check_references, {"employees": 1, "products": 1, "lead_products": 2}),
+    (views.run_list_quotations, {"quotations": 1, "quotation_items": 1}),
+    (views.run_list_leads, {"leads": 1, "lead_products": 1}),
+    (views.run_page_summary, {"production_jobs": 1, "sales_orders": 0}),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_tables_are_read_no_more_than_needed(spark, root, run, expected):
+    df = run(spark, root)
+    assert {table: scans(df, table) for table in expected} == expected
+
+
+def test_references_take_one_join_per_parent(spark, root):
+    parents = {parent for spec in SPECS.values() for _, parent in spec.references}
+    assert plan_text(quality.run_check_references(spark, root)).count("Join type:") == len(parents)

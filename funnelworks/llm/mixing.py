@@ -4,7 +4,10 @@ Words are summed per combination of source, language and topic.  Iterative
 proportional fitting then scales these sums until every source, language and
 topic has its target share of the whole, changing the combinations as little
 as possible.  A document's chance to be taken is its combination's fitted sum
-over the stored one, scaled so that the highest chance is one.
+over the stored one, times a scale that all combinations share.  The scale that
+makes the highest chance one meets the targets exactly, but a single rare
+document can make it tiny.  Where it would keep too few words, it is raised and
+the combinations that it lifts above one are taken whole.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ SIDES = ("source", "lang", "topic")
 #: Targets flatten the stored shares by this power: rare values gain, common ones lose.
 FLATTEN = 0.8
 
+#: Least share of all words to keep; a mixture that meets its targets exactly may keep more.
+KEEP = 0.4
+
 
 def text_kind(text: Column) -> Column:
     """The topic used where documents carry none: what kind of text it is."""
@@ -60,13 +66,37 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         before = off
 
 
+def chance_scale(fitted: DataFrame, keep: float) -> float:
+    """What to multiply weight / words with, so that chances of at most one keep
+    the share ``keep`` of all words, or more where that meets the targets exactly.
+
+    If all combinations with a target hold fewer words, all of them are whole.
+    """
+    words, weight, highest = fitted.agg(F.sum("words"), F.sum("weight"), F.max(F.col("weight") / F.col("words"))).first()
+    if not weight:
+        return 1.0
+    scale = keep * words / weight
+    if scale * highest <= 1:
+        return 1 / highest
+    while True:
+        # What whole combinations lack is made up for by the others, which can make more of them whole.
+        whole = F.col("weight") * scale >= F.col("words")
+        taken, rest = fitted.agg(F.sum(F.when(whole, F.col("words")).otherwise(0)),
+                                 F.sum(F.when(whole, 0.0).otherwise(F.col("weight")))).first()
+        raised = (keep * words - taken) / rest if rest else scale
+        if raised <= scale * (1 + 1e-9):
+            return scale
+        scale = raised
+
+
 def mixing_chances(documents: DataFrame, topic: Column | None = None,
-                   targets: dict[str, DataFrame] | None = None) -> DataFrame:
+                   targets: dict[str, DataFrame] | None = None, keep: float = KEEP) -> DataFrame:
     """row (all columns of documents as a struct), topic, words, chance and
     taken for every row of documents.
 
     ``targets`` has a table (value, target) for each of source, lang and topic;
-    by default the stored shares, flattened.  Null sources, languages and
+    by default the stored shares, flattened.  At least the share ``keep`` of all
+    words is expected to be taken, see ``chance_scale``.  Null sources, languages and
     topics count as an empty value.  Texts without words weigh nothing and are
     not taken.  The draw depends on doc_id and text alone, so equal rows are
     taken or left together and a repeated run takes the same rows.
@@ -80,10 +110,10 @@ def mixing_chances(documents: DataFrame, topic: Column | None = None,
     adopt_checkpoint_setting(documents.sparkSession)
     cells = rows.where("words > 0").groupBy(*SIDES).agg(F.sum("words").alias("words")).checkpoint()
     fitted = rake(cells, targets or {s: flattened_targets(cells, s) for s in SIDES})
-    chances = fitted.select(*SIDES, (F.col("weight") / F.col("words")).alias("raised"))
-    highest = chances.agg(F.max("raised")).first()[0] or 1.0
+    scale = chance_scale(fitted, keep)
+    chances = fitted.select(*SIDES, F.least(F.col("weight") / F.col("words") * scale, F.lit(1.0)).alias("raised"))
     return (rows.join(chances, list(SIDES), "left")
-            .withColumn("chance", F.when(F.col("words") > 0, F.col("raised") / highest).otherwise(0.0))
+            .withColumn("chance", F.when(F.col("words") > 0, F.col("raised")).otherwise(0.0))
             .select("row", "topic", "words", "chance", (F.col("draw") < F.col("chance")).alias("taken")))
 
 

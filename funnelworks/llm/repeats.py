@@ -7,19 +7,21 @@ anchor: of the short phrases in it, the one with the smallest hash.  Equal runs
 have equal anchors, and neighbouring runs mostly share theirs.
 
 1. Anchors that occur once in the corpus are dropped.
-2. The text around the others is dealt out by anchor.  Each shard confirms
-   which runs recur, compiles them into an Aho-Corasick automaton over words
-   and streams its texts through it, which finds every occurrence.
-3. Documents are cut where an occurrence is not the first.
-
-A task that has seen an anchor or a text before settles further copies itself,
-so a passage that a third of all documents share does not gather in one shard.
+2. Every run of the others is dealt out by a 128-bit hash of its own words, and
+   the first place of each is found by a minimum that tasks aggregate before
+   they deal out.  So neither a phrase nor a passage that a third of all
+   documents share gathers in one task.
+3. First places go back to their documents, which are cut at all other runs of
+   recurring anchors.
+
+A task that has seen an anchor before settles further copies itself.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,12 @@ from ..sources.tables import table_path
 #: Words in a passage, and in the phrases that anchor it.
 RUN, PHRASE = 20, 6
 
-#: Anchors or texts that a task remembers before it starts over.
+#: Anchors or words that a task remembers before it starts over.
 REMEMBERED = 500_000
 
+#: Runs that a task hands on at a time.
+HANDED = 1 << 18
+
 #: Rows without an id come after all others, ordered by a hash of their text.
 LAST = 1 << 62
 
@@ -94,106 +99,98 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = anchor[1:] == anchor[:-1]
         keep = np.r_[anchor[0] == before, same] | np.r_[same, False] | rows.column("known").to_numpy()
         # Whether the last row is alone shows with the next batch.
-        yield from rows.slice(0, len(rows) - 1).filter(pa.array(keep[:-1])).select(["anchor", "doc", "first", "n"]).to_batches()
+        yield from rows.slice(0, len(rows) - 1).filter(pa.array(keep[:-1])).select(["doc", "first", "n"]).to_batches()
         waiting = rows.slice(len(rows) - 1).to_batches()[0]
         before = anchor[-2] if len(anchor) > 1 else before
     if waiting is not None and (waiting.column("known")[0].as_py() or waiting.column("anchor")[0].as_py() == before):
-        yield waiting.select(["anchor", "doc", "first", "n"])
+        yield waiting.select(["doc", "first", "n"])
 
 
-def _texts_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of all runs of each recurring anchor; without text where the
-    task has met the same words earlier in the order of documents."""
-    seen: dict[bytes, tuple] = {}
-    for batch in batches:
-        rows = []
-        for doc, version, text, places in zip(*(batch.column(c) for c in ("doc", "version", "text", "places"))):
-            words, doc, version = (text.as_py() or b"").split(), doc.as_py(), version.as_py()
-            for place in places.as_py():
-                first, n = place["first"], place["n"]
-                around = b" ".join(words[first:first + n + RUN - 1])
-                here, earliest = (doc, version, first), seen.get(around)
-                if earliest is None or here < earliest:
-                    seen[around] = here
-                rows.append((place["anchor"], *here, n, around if earliest is None or here <= earliest else None))
-            if len(seen) > REMEMBERED // 5:
-                seen.clear()
-            if len(rows) > 20_000:
-                yield _batch(rows, anchor=pa.int64(), doc=pa.int64(), version=pa.int64(), first=pa.int32(), n=pa.int32(), around=pa.binary())
-                rows = []
-        yield _batch(rows, anchor=pa.int64(), doc=pa.int64(), version=pa.int64(), first=pa.int32(), n=pa.int32(), around=pa.binary())
-
-
-def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc, version, start and n of runs that are not the first of their words,
-    from rows sorted by anchor and the order of documents."""
-    import ahocorasick
-
-    last, before = None, set()  # the anchor that a batch ended with, and its runs so far
-    place = None
-    for batch in batches:
-        codes: dict[bytes, str] = {}
+class _WordCodes(dict):
+    """64-bit codes of words, the same in every task."""
 
-        def coded(words: bytes) -> str:
-            return "".join([codes.get(w) or codes.setdefault(w, chr(0x10000 + len(codes))) for w in words.split()])
+    def __missing__(self, word: bytes) -> int:
+        code = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return code
 
-        rows = list(zip(*(batch.column(c).to_pylist() for c in ("anchor", "doc", "version", "first", "n", "around"))))
-        # Rows of documents that equal each other come at the same place.
-        rows = [r for r, p in zip(rows, [place, *(r[:4] for r in rows)]) if r[:4] != p]
-        if not rows:
-            continue
-        place = rows[-1][:4]
-        located = {coded(r) for r in before} if rows[0][0] == last else set()
-        texts = [coded(r[5]) if r[5] is not None else None for r in rows]
-        seen, recurring = set(located), set(located)
-        for text in texts:
-            for k in range(len(text) - RUN + 1 if text else 0):
-                run = text[k:k + RUN]
-                (recurring if run in seen else seen).add(run)
-        automaton = ahocorasick.Automaton()
-        for run in recurring:
-            automaton.add_word(run, run)
-        if recurring:
-            automaton.make_automaton()
-        out = []
-        for (_, doc, version, first, n, around), text in zip(rows, texts):
-            if text is None:
-                out.append((doc, version, first, n))
+
+def _rolled(codes: np.ndarray, width: int, factor: int) -> np.ndarray:
+    """A polynomial hash of every ``width`` codes in a row."""
+    if width == 1:
+        return codes
+    half, size = _rolled(codes, width // 2, factor), width // 2
+    both = half[:-size] * np.uint64(pow(factor, size, 1 << 64)) + half[size:]
+    return both[:-1] * np.uint64(factor) + codes[width - 1:] if width % 2 else both
+
+
+def _starts(places: pa.ListScalar, runs: int) -> np.ndarray:
+    """Which of a text's runs the places (first, n) cover."""
+    if not places.is_valid or runs <= 0:
+        return np.zeros(0, np.int64)
+    first, n = (places.values.field(k).to_numpy().astype(np.int64) for k in ("first", "n"))
+    starts = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    return starts[starts < runs]  # texts that share an id share their places
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every run of recurring anchors."""
+    codes = _WordCodes()
+
+    def handed(found: list[tuple]) -> pa.RecordBatch:
+        sizes = [len(f[4]) for f in found]
+        columns = [np.concatenate([f[k] for f in found]) for k in (0, 1, 4)]
+        doc, version = (np.repeat(np.array([f[k] for f in found], np.int64), sizes) for k in (2, 3))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (columns[0].view(np.int64), columns[1].view(np.int64), doc, version, columns[2].astype(np.int32))],
+            names=["high", "low", "doc", "version", "start"])
+
+    for batch in batches:
+        found, size = [], 0
+        for doc, version, text, places in zip(*(batch.column(c) for c in ("doc", "version", "text", "places"))):
+            if not places.is_valid:
                 continue
-            for end, run in automaton.iter(text) if recurring else ():
-                start = first + end - RUN + 1
-                if run not in located:
-                    located.add(run)
-                elif out and out[-1][:2] == (doc, version) and out[-1][2] + out[-1][3] == start:
-                    out[-1] = (*out[-1][:3], out[-1][3] + 1)
-                else:
-                    out.append((doc, version, start, 1))
-        if rows[-1][0] != last:
-            last, before = rows[-1][0], set()
-        for row in reversed(rows):
-            if row[0] != last:
-                break
-            words = (row[5] or b"").split()
-            before.update(b" ".join(words[k:k + RUN]) for k in range(len(words) - RUN + 1))
-        yield _batch(out, doc=pa.int64(), version=pa.int64(), start=pa.int32(), n=pa.int32())
-
-
-def repeated_runs(documents: DataFrame) -> DataFrame:
-    """doc, version, start and n: the runs of each document that also start
-    earlier.  ``documents`` has doc, version and text (binary)."""
+            words = (text.as_py() or b"").split()
+            starts = _starts(places, len(words) - RUN + 1)
+            if not len(starts):
+                continue
+            code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+            other = (code ^ code >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+            other ^= other >> np.uint64(32)
+            found.append((_rolled(code, RUN, 0x9E3779B97F4A7C15)[starts], _rolled(other, RUN, 0xC2B2AE3D27D4EB4F)[starts],
+                          doc.as_py(), version.as_py(), starts))
+            size += len(starts)
+            if len(codes) > REMEMBERED:
+                codes.clear()
+            if size > HANDED:
+                yield handed(found)
+                found, size = [], 0
+        if found:
+            yield handed(found)
+
+
+def with_first_runs(documents: DataFrame) -> DataFrame:
+    """documents (doc, version, text in binary) with ``places``, the runs that
+    may recur, and ``firsts``, those of them that do not start earlier.
+
+    Both are null where there are none.  ``firsts`` has the runs of all texts
+    with the same doc, told apart by version.
+    """
     spark, folder = documents.sparkSession, new_output_folder(documents.sparkSession, "repeats")
     spread = F.when(F.col("known"), F.xxhash64("doc", "first")).otherwise(F.col("anchor"))
     (documents.select("doc", "text").mapInArrow(_anchor_rows, "anchor long, doc long, first int, n byte, known boolean")
      .repartition(spread).sortWithinPartitions("anchor")
-     .mapInArrow(_recurring, "anchor long, doc long, first int, n byte").write.parquet(f"{folder}/anchors"))
-    places = (spark.read.parquet(f"{folder}/anchors").distinct().groupBy("doc")
-              .agg(F.collect_list(F.struct("anchor", "first", "n")).alias("places")))
-    spread = F.when(F.col("around").isNull(), F.xxhash64("doc", "first")).otherwise(F.col("anchor"))
-    (documents.join(places, "doc").select("doc", "version", "text", "places")
-     .mapInArrow(_texts_around, "anchor long, doc long, version long, first int, n int, around binary")
-     .repartition(spread).sortWithinPartitions("anchor", "doc", "version", "first")
-     .mapInArrow(_locate, "doc long, version long, start int, n int").write.parquet(f"{folder}/runs"))
-    return spark.read.parquet(f"{folder}/runs")
+     .mapInArrow(_recurring, "doc long, first int, n byte").write.parquet(f"{folder}/anchors"))
+    places = (spark.read.parquet(f"{folder}/anchors").repartition("doc").distinct().groupBy("doc")
+              .agg(F.collect_list(F.struct("first", "n")).alias("places")))
+    # Only texts that share their id need a version; that of all others is zero, which takes no room beside each run.
+    shared = (documents.groupBy("doc").agg(F.min("version").alias("least"), F.max("version").alias("most"))
+              .where("least < most").select("doc", F.lit(True).alias("shared")))
+    placed = documents.join(places, "doc", "left").join(shared, "doc", "left").select(
+        "doc", F.when(F.col("shared"), F.col("version")).otherwise(F.lit(0).cast("long")).alias("version"), "text", "places")
+    firsts = (placed.mapInArrow(_run_rows, "high long, low long, doc long, version long, start int")
+              .groupBy("high", "low").agg(F.min(F.struct("doc", "version", "start")).alias("first")).select("first.*")
+              .repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("version", "start")).alias("firsts")))
+    return placed.join(firsts, "doc", "left")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -209,22 +206,25 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), F.lit(LAST)) + LAST).alias("doc"),
         F.xxhash64("text").alias("version"),
         F.col("text").cast("binary").alias("text"))
-    cuts = repeated_runs(rows).groupBy("doc", "version").agg(F.collect_list(F.struct("start", "n")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, text, found in zip(*(batch.column(c) for c in ("doc", "text", "cuts"))):
+            for doc, version, text, places, firsts in zip(*(batch.column(c) for c in ("doc", "version", "text", "places", "firsts"))):
                 words, doc = (text.as_py() or b"").split(), doc.as_py()
-                stay = np.ones(len(words), bool)
-                for c in found.as_py() or ():
-                    stay[c["start"]:c["start"] + c["n"] + RUN - 1] = False
+                again = np.zeros(len(words) + 1, np.int64)
+                again[_starts(places, len(words) - RUN + 1)] = 1
+                if firsts.is_valid:
+                    of, start = (firsts.values.field(k).to_numpy() for k in ("version", "start"))
+                    again[start[of == version.as_py()]] = 0
+                # A word goes if one of the RUN runs that hold it is not the first.
+                before = np.cumsum(again)
+                stay = before[:-1] == np.r_[np.zeros(RUN, np.int64), before][:len(words)]
                 kept = words if stay.all() else [words[k] for k in np.flatnonzero(stay)]
                 out.append((None if doc >= LAST else doc, len(words), len(words) - len(kept), b" ".join(kept)))
             yield _batch(out, doc_id=pa.int64(), n_words=pa.int64(), n_removed=pa.int64(), kept=pa.binary())
 
-    return rows.join(cuts, ["doc", "version"], "left").select("doc", "text", "cuts").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept binary")
+    return with_first_runs(rows).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary")
 
 
 def run_repeats(spark, root: str) -> DataFrame:

@@ -122,7 +122,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 4096, end_i
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder.shared(spec.value), end_id.to_bytes(4, "little")
-        marks = np.frombuffer(b"".join(encoder((b".", b"!", b"?"))), "<u4")
+        marks = np.frombuffer(b"".join(encoder([".", "!", "?"])), "<u4")
         stops = np.zeros(marks.max() + 2, bool)
         stops[marks] = True
         stream = _Stream(size, stops, TaskContext.get().partitionId() << 33)
@@ -135,13 +135,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 4096, end_i
                 [pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * 6, schema)], schema=schema)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id"), encoder(x.as_py() for x in batch.column("text"))):
+            for doc_id, ids in zip(batch.column("doc_id"), encoder(batch.column("text"))):
                 stream.add(doc_id.as_py(), ids + end)
                 if stream.waiting >= 64 * size:
                     yield settled(False)
         yield settled(True)
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
                             ).mapInArrow(pack, PIECES)
 
 

@@ -1,28 +1,21 @@
 """The whole change feed, applied to the stored tables, restartable.
 
 The feed is cut into *epochs* of consecutive seq numbers (``seq //
-epoch_width``).  Within an epoch every entity's requests are applied as
-batch transforms in a fixed phase order: creates, lead replaces, patches,
-status changes, then deletes; across epochs the seq order holds exactly.
-After each epoch the tables its requests can change and the epoch's
-decisions are written to ``epoch=<k>`` (other tables are read from the
-latest epoch that wrote them, or as stored), and only then is a commit
-marker written.  A restarted run
-reads the plan and the last committed epoch and continues with the next one,
-so no request is applied twice or skipped; an epoch interrupted before its
-marker is simply recomputed into a fresh folder.
-
-Status requests fold together with the patches of their entity, so the last
-of a set_status and a status patch wins by seq, and a change aimed at a row
-deleted earlier in the epoch is rejected as an unknown target.  One gap to
-strict seq order remains: creates run before the epoch's deletes, so a create
-after the delete of the highest-id row continues from that row's id and code
-instead of reusing them.  A smaller ``epoch_width`` narrows this down at the cost of
-more epochs.
+epoch_width``).  Each epoch's requests have the outcome they would have one at
+a time (see ``replay``), so the result is the same for every width.  An epoch
+writes the rows its requests touched, as they were and as they are, and its
+decisions; only then is a commit marker written.  The tables are put together
+once, when they are asked for, from the stored rows and the latest version of
+the touched ones.  A restarted run reads the plan and the committed epochs and
+continues with the next one, so no request is applied twice or skipped; an
+epoch interrupted before its marker is computed again into a fresh folder.
+
+Ids are never given twice, and codes go on with the ids.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,149 +23,46 @@ from pyspark.sql import functions as F
 
 from ..sources.schemas import BUSINESS_TABLES, columns
 from ..sources.tables import load_tables
-from . import creates, deletes, patches
 from ..sources.writes import write_parquet_all
+from .replay import DECISION, EVENT, Outcome, first_starts, merged, replay
 from .requests import prepared_requests, unique_requests
 
-CREATES = [("lead", creates.create_leads), ("opportunity", creates.create_opportunities),
-           ("quotation", creates.create_quotations), ("order", creates.create_orders),
-           ("employee", creates.create_employees)]
-
-
-# Tables each kind of request can change (deletes include their cascades).
-TOUCHES = {
-    ("lead", "create"): {"leads", "lead_products"}, ("lead", "replace"): {"leads", "lead_products"},
-    ("lead", "delete"): {"leads", "lead_products", "opportunities", "quotations"},
-    ("opportunity", "create"): {"opportunities"}, ("opportunity", "patch"): {"opportunities"},
-    ("opportunity", "delete"): {"opportunities", "quotations"},
-    ("quotation", "create"): {"quotations", "quotation_items"}, ("quotation", "patch"): {"quotations"},
-    ("quotation", "set_status"): {"quotations"},
-    ("quotation", "delete"): {"quotations", "quotation_items", "sales_orders"},
-    ("order", "create"): {"sales_orders", "order_items", "production_jobs"},
-    ("order", "patch"): {"sales_orders"},
-    ("order", "delete"): {"sales_orders", "order_items", "production_jobs"},
-    ("job", "patch"): {"production_jobs"}, ("job", "delete"): {"production_jobs"},
-    ("employee", "create"): {"employees"}, ("employee", "patch"): {"employees"},
-    ("employee", "set_active"): {"employees"},
-}
-
-
-def requested_kinds(requests: DataFrame) -> set[tuple[str, str]]:
-    """The known (entity, op) pairs that occur, so that only their handlers run."""
-    kind = F.concat_ws(" ", "entity", "op")
-    known = requests.where(kind.isin([" ".join(k) for k in TOUCHES]))
-    return {(r.entity, r.op) for r in known.select("entity", "op").distinct().collect()}
-
-
-def touched_tables(requests: DataFrame) -> set[str]:
-    """Tables an epoch's requests can change."""
-    return set().union(*(TOUCHES[k] for k in requested_kinds(requests)))
-
-
-DECISION = "seq bigint, entity string, op string, accepted boolean, reason string"
-
-
-def _decisions(df: DataFrame, entity: str, op: str) -> DataFrame:
-    return df.select("seq", F.lit(entity).alias("entity"), F.lit(op).alias("op"), "accepted", "reason")
-
-
-def after_earlier_delete(requests: DataFrame) -> DataFrame:
-    """Requests that change a row an earlier delete of the same epoch removed."""
-    deletes = requests.where(F.col("op") == "delete").groupBy(
-        F.col("entity").alias("__e"), F.col("target_id").alias("__t")).agg(F.min("seq").alias("__ds"))
-    return (requests.where(F.col("op").isin("patch", "replace", "set_status", "set_active"))
-            .join(deletes, (F.col("entity") == F.col("__e")) & (F.col("target_id") == F.col("__t"))
-                  & (F.col("__ds") < F.col("seq")), "left_semi"))
-
 
 def apply_epoch(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """New tables and per-request decisions for one epoch of requests.
-
-    Changes aimed at a row that an earlier delete of the epoch removed are
-    rejected as unknown targets, as they would be one request at a time.
-    """
-    t = dict(tables)
-    kinds = requested_kinds(requests)
-    decided = [requests.sparkSession.createDataFrame([], DECISION)]
-    if any(op == "delete" for _, op in kinds):
-        stale = after_earlier_delete(requests).checkpoint()
-        decided.append(stale.select("seq", "entity", "op", F.lit(False).alias("accepted"),
-                                    F.lit("unknown target").alias("reason")))
-        requests = requests.join(stale.select(F.col("seq").alias("__stale")), F.col("seq") == F.col("__stale"),
-                                 "left_anti")
-    born = []
-    for entity, build in CREATES:
-        if (entity, "create") not in kinds:
-            continue
-        made = build(t, requests)
-        results = made.pop("results")
-        born.append(results.where("accepted").select(
-            F.lit(entity).alias("__e"), F.col("id").alias("__t"), F.col("seq").alias("__born")))
-        decided.append(_decisions(results, entity, "create"))
-        for table, rows in made.items():
-            t[table] = t[table].unionByName(rows.select(*columns(table)))
-    if born:
-        # A request that came before its target was created found nothing; only
-        # deleting a lead is not refused then.
-        early = requests.where("op != 'create'").join(
-            reduce(DataFrame.unionByName, born),
-            (F.col("entity") == F.col("__e")) & (F.col("target_id") == F.col("__t")) & (F.col("__born") > F.col("seq")),
-            "left_semi").checkpoint()
-        harmless = F.expr("entity = 'lead' AND op = 'delete'")
-        decided.append(early.select("seq", "entity", "op", harmless.alias("accepted"),
-                                    F.when(~harmless, F.lit("unknown target")).alias("reason")))
-        requests = requests.join(early.select(F.col("seq").alias("__early")), F.col("seq") == F.col("__early"), "left_anti")
-    if ("lead", "replace") in kinds:
-        made = creates.replace_leads(t, requests)
-        decided.append(_decisions(made.pop("results"), "lead", "replace"))
-        t.update(made)
-    for entity, spec in patches.PATCHES.items():
-        status_op = {"quotation": "set_status", "employee": "set_active"}.get(entity)
-        if (entity, status_op) in kinds:
-            # Status requests fold with the patches, so the last by seq wins.
-            t[spec.table], (dec, status) = patches.patches_with_status(t[spec.table], requests, entity)
-            decided.append(_decisions(status, entity, status_op))
-        elif (entity, "patch") in kinds:
-            t[spec.table], dec = patches.patch_batch(t[spec.table], requests, entity)
-        else:
-            continue
-        decided.append(_decisions(dec, entity, "patch"))
-    for entity in deletes.CASCADES:
-        if (entity, "delete") not in kinds:
-            continue
-        asked = requests.where((F.col("entity") == entity) & (F.col("op") == "delete"))
-        found = (asked.groupBy("target_id").agg(F.min("seq").alias("__first"))
-                 .join(deletes.deleted_ids(t, requests, entity), F.col("target_id") == F.col("__del"), "left_semi"))
-        done = F.lit(entity == "lead") | F.col("__first").isNotNull()
-        decided.append(_decisions(asked.join(found.select("__first"), F.col("seq") == F.col("__first"), "left").select(
-            "seq", done.alias("accepted"), F.when(~done, F.lit("unknown target")).alias("reason")), entity, "delete"))
-        t.update(deletes.delete_cascade(t, requests, entity))
-    return t, reduce(DataFrame.unionByName, decided)
+    """New tables and per-request decisions for one batch of prepared requests."""
+    done = replay(tables, requests)
+    return ({n: merged(tables[n], [(done.before[n], done.after[n])] if n in done.after else []) for n in BUSINESS_TABLES}
+            | {n: t for n, t in tables.items() if n not in BUSINESS_TABLES}, done.decisions)
 
 
 class FeedRun:
-    """One restartable application of the feed into ``folder``."""
+    """One restartable application of the feed into ``folder``.
+
+    ``follow`` may make a further table of each epoch's events and the tables
+    before it; ``followed`` reads all of them.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str,
+                 follow: Callable[[DataFrame, dict[str, DataFrame]], DataFrame] | None = None):
+        self.spark, self.follow = spark, follow
         self.folder = folder.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
     def plan(self, requests: DataFrame, epoch_width: int) -> int:
         """The epoch width, fixed by the first run and reused on restart."""
         path = f"{self.folder}/_plan"
-        if not self._exists(path):
+        if not self.exists(path):
             self.spark.createDataFrame([(int(epoch_width),)], "epoch_width long").write.parquet(path)
         return int(self.spark.read.parquet(path).first()[0])
 
     def committed(self) -> list[int]:
         base = f"{self.folder}/_committed"
-        if not self._exists(base):
+        if not self.exists(base):
             return []
         return sorted(int(str(s.getPath().getName()).split("=")[1]) for s in self._fs.listStatus(self._path(base))
                       if str(s.getPath().getName()).startswith("epoch="))
@@ -185,30 +75,28 @@ class FeedRun:
 
     def _attempt(self, epoch: int) -> int:
         base = f"{self.folder}/epoch={epoch}"
-        if not self._exists(base):
+        if not self.exists(base):
             return 0
         return len(self._fs.listStatus(self._path(base)))
 
     def _finished(self, epoch: int) -> str:
         """Folder of the epoch's attempt that completed."""
         found = self._fs.listStatus(self._path(f"{self.folder}/epoch={epoch}"))
-        done = sorted(str(s.getPath().getName()) for s in found if self._exists(
+        done = sorted(str(s.getPath().getName()) for s in found if self.exists(
             f"{self.folder}/epoch={epoch}/{s.getPath().getName()}/_SUCCESS_EPOCH"))
         return f"{self.folder}/epoch={epoch}/{done[-1]}"
 
+    def _part(self, epoch: int, name: str) -> DataFrame | None:
+        path = f"{self._finished(epoch)}/{name}"
+        return self.spark.read.parquet(path) if self.exists(path) else None
+
     def tables_after(self, epoch: int, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Each table as the latest committed epoch up to ``epoch`` wrote it,
-        or as stored when no epoch changed it."""
-        out = {}
+        """Every table as it is after ``epoch``."""
         epochs = [e for e in self.committed() if e <= epoch]
+        out = {}
         for name in BUSINESS_TABLES:
-            for e in reversed(epochs):
-                path = f"{self._finished(e)}/{name}"
-                if self._exists(path):
-                    out[name] = self.spark.read.parquet(path)
-                    break
-            else:
-                out[name] = stored[name]
+            pairs = [(self._part(e, f"before/{name}"), self._part(e, f"after/{name}")) for e in epochs]
+            out[name] = merged(stored[name].select(*columns(name)), [p for p in pairs if p[0] is not None])
         return out
 
     def run(self, stored: dict[str, DataFrame], feed: DataFrame, epoch_width: int = 1_000_000,
@@ -222,7 +110,8 @@ class FeedRun:
         requests = unique_requests(feed).withColumn("__epoch", (F.col("seq") / F.lit(width)).cast("long"))
         epochs = [r[0] for r in requests.select("__epoch").distinct().orderBy("__epoch").collect()]
         done = self.committed()
-        tables = self.tables_after(done[-1], stored) if done else dict(stored)
+        tables = dict(stored) | (self.tables_after(done[-1], stored) if done else {})
+        starts = self._starts(done[-1]) if done else first_starts(stored)
         applied = 0
         for epoch in epochs:
             if epoch in done:
@@ -231,26 +120,41 @@ class FeedRun:
                 return False
             batch = prepared_requests(requests.where(F.col("seq").between(
                 epoch * width, (epoch + 1) * width - 1)).drop("__epoch")).checkpoint()
-            new_tables, decided = apply_epoch(tables, batch)
+            outcome = replay(tables, batch, starts, stored["lead_products"])
             out = self.epoch_folder(epoch, self._attempt(epoch))
-            # Only the tables this epoch's requests can change are rewritten.
-            outputs = {name: new_tables[name].select(*columns(name)) for name in touched_tables(batch)}
-            outputs["decisions"] = decided
+            outputs = self._outputs(outcome)
+            if self.follow:
+                outcome.events = outcome.events.checkpoint()
+                outputs |= {"events": outcome.events, "followed": self.follow(outcome.events, tables)}
             write_parquet_all(outputs, out)
             self._fs.create(self._path(f"{out}/_SUCCESS_EPOCH"), False).close()
             self.commit(epoch)
-            tables = self.tables_after(epoch, stored)
+            tables, starts = dict(stored) | self.tables_after(epoch, stored), outcome.starts
             applied += 1
         return True
 
+    def _outputs(self, outcome: Outcome) -> dict[str, DataFrame]:
+        starts = [(name, *start) for name, start in outcome.starts.items()]
+        return ({"decisions": outcome.decisions, "events": outcome.events,
+                 "starts": self.spark.createDataFrame(starts, "name string, id long, code long")}
+                | {f"before/{n}": rows for n, rows in outcome.before.items()}
+                | {f"after/{n}": rows for n, rows in outcome.after.items()})
+
+    def _starts(self, epoch: int) -> dict[str, tuple[int, int]]:
+        return {r.name: (r.id, r.code) for r in self._part(epoch, "starts").collect()}
+
+    def _all(self, name: str, schema: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, (self._part(e, name) for e in self.committed()), self.spark.createDataFrame([], schema))
+
+    def events(self) -> DataFrame:
+        """What every accepted request did to rows (see ``history``)."""
+        return self._all("events", EVENT)
+
+    def followed(self, schema: str) -> DataFrame:
+        return self._all("followed", schema)
+
     def decisions(self) -> DataFrame:
-        parts = [self.spark.read.parquet(f"{self._finished(e)}/decisions") for e in self.committed()]
-        if not parts:
-            return self.spark.createDataFrame([], DECISION)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self._all("decisions", DECISION)
 
     def final_tables(self, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
         done = self.committed()

@@ -70,3 +70,22 @@ def previous_in_key(df: DataFrame, key: str, order: str, value: str, alias: str
     return (local.join(carry, [key, "__chunk"])
             .withColumn(alias, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
             .drop("__chunk", "__lag", "__first", "__carry"))
+
+
+def last_known(df: DataFrame, key: str, order: str, values: list[str], width: int = 100_000) -> DataFrame:
+    """Adds ``last_<value>`` for each of ``values``: the latest one that is not
+    null among earlier rows (by ``order``, at least -1) with the same ``key``.
+
+    As in ``previous_in_key``, a key's rows are cut into chunks, and what was
+    known before a chunk comes from a table with one row per key and chunk.
+    """
+    chunked = df.withColumn("__chunk", (F.col(order) / F.lit(width)).cast("long"))
+    earlier = Window.partitionBy(key, "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = chunked.select("*", *(F.last(v, ignorenulls=True).over(earlier).alias(f"__in_{v}") for v in values))
+    lasts = chunked.groupBy(key, "__chunk").agg(*(
+        F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(v) for v in values))
+    # One row per (key, chunk): the window spans a key's chunks, not its rows.
+    before = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = lasts.select(key, "__chunk", *(F.last(v, ignorenulls=True).over(before).alias(f"__before_{v}") for v in values))
+    return inside.join(carry, [key, "__chunk"]).select(
+        *df.columns, *(F.coalesce(f"__in_{v}", f"__before_{v}").alias(f"last_{v}") for v in values))

@@ -26,9 +26,12 @@ def unique_requests(raw: DataFrame) -> DataFrame:
 def body_map(body: str | Column = "body") -> Column:
     """The parsed body, or null unless it is one complete JSON object."""
     b = F.col(body) if isinstance(body, str) else body
-    # Read as the only element of an array: the parser would ignore what follows a first object.
-    read = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{BODY_MAP}>", {"allowSingleQuotes": "false"})
-    return F.when(F.trim(b).startswith("{") & (F.size(read) == 1), read[0])
+    # The parser ignores what follows a complete value.  An empty object is put behind the body, in one array with it,
+    # so whatever else the body holds changes the array's size.
+    read = F.from_json(F.concat(F.lit("["), b, F.lit(",{}]")), f"array<{BODY_MAP}>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # Inside the function the array is a variable, so each body is parsed once.
+    return F.transform(F.array(read), lambda x: F.when(F.size(x) == 2, x[0]))[0]
 
 
 def line_maps(m: Column, key: str) -> Column:

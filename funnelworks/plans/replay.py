@@ -17,6 +17,8 @@ Only rows that requests touch are read beyond their keys, changed and returned.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -71,7 +73,7 @@ class Outcome:
 
 def first_starts(tables) -> creates.Starts:
     """Where new ids and codes go on from in tables as stored."""
-    return {name: creates._start(tables, name, None) for name in BUSINESS_TABLES}
+    return dict(zip(BUSINESS_TABLES, at_once(lambda name: creates._start(tables, name, None), list(BUSINESS_TABLES))))
 
 
 def _union(frames: list[DataFrame], spark, schema: str) -> DataFrame:
@@ -87,9 +89,15 @@ def _touched(table: DataFrame, keys: list[tuple[str, DataFrame]]) -> DataFrame:
     return out.where(hit).select(*table.columns)
 
 
+def at_once(work: Callable, given: list) -> list:
+    """``work`` on each of ``given``, as Spark jobs that run at the same time."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return list(pool.map(work, given))
+
+
 class _Replay:
     def __init__(self, tables, requests: DataFrame, starts: creates.Starts, variants: DataFrame | None):
-        self.t, self.spark = tables, requests.sparkSession
+        self.t, self.spark = {n: tables[n] for n in BUSINESS_TABLES}, requests.sparkSession
         self.starts = starts
         self.variants = tables["lead_products"] if variants is None else variants
         found = requests.select("entity", "op").distinct().collect()  # at most the pairs that exist
@@ -113,20 +121,17 @@ class _Replay:
             (F.lit(None) if amount is None else amount).cast("struct<v:decimal(22,2)>").alias("amount")))
 
     def create(self) -> None:
-        lines = []
-        if ("lead", "create") in self.kinds:
-            made = creates.lead_documents(self.t, self.requests, self.starts)
-            self.decide(made["results"], "lead", "create")
-            self.made["leads"].append(made["leads"])
-            self.note(self.with_worth(made["leads"], made["lines"]), "lead", "id", F.struct(F.col("status").alias("v")), F.struct(F.col("__sum").alias("v")))
-            lines.append(made["lines"].select(*(c for c in columns("lead_products") if c != "id"), "seq", "pos"))
-        for entity, build in CREATES.items():
-            if (entity, "create") in self.kinds:
-                made = build(self.t, self.requests, self.starts)
-                self.decide(made.pop("results"), entity, "create")
-                for name, rows in made.items():
-                    self.made[name].append(rows)
-        self.new_lines = lines
+        builds = {"lead": creates.lead_documents} | CREATES
+        asked = [e for e in builds if (e, "create") in self.kinds]
+        self.new_lines = []
+        for entity, made in zip(asked, at_once(lambda e: builds[e](self.t, self.requests, self.starts), asked)):
+            self.decide(made.pop("results"), entity, "create")
+            if entity == "lead":
+                lines = made.pop("lines")
+                self.note(self.with_worth(made["leads"], lines), "lead", "id", F.struct(F.col("status").alias("v")), F.struct(F.col("__sum").alias("v")))
+                self.new_lines.append(lines.select(*(c for c in columns("lead_products") if c != "id"), "seq", "pos"))
+            for name, rows in made.items():
+                self.made[name].append(rows)
 
     def judge_targets(self) -> None:
         """Adds ``__known`` to the requests: their target is alive."""
@@ -158,7 +163,7 @@ class _Replay:
     def replace_leads(self) -> None:
         self.replaced = None
         if ("lead", "replace") in self.kinds:
-            decided, checked = creates.lead_replacements(dict(self.t) | {"lead_products": self.variants}, self.requests)
+            decided, checked = creates.lead_replacements(self.t | {"lead_products": self.variants}, self.requests)
             self.decide(decided, "lead", "replace")
             self.replaced = decided.where("accepted")
             self.note(self.with_worth(self.replaced, checked), "lead", "target_id", F.struct(creates.replaced_status().alias("v")), F.struct(F.col("__sum").alias("v")))
@@ -183,7 +188,9 @@ class _Replay:
         for entity, rule in deletes.CASCADES.items():
             for name, column in rule.nulled:
                 parents.setdefault(name, []).append((column, entity))
-        for entity, name in ((e, n) for e, n in TABLES.items() if n in touched):
+
+        def one(entity: str) -> None:
+            name = TABLES[entity]
             clearing = [(c, e) for c, e in parents.get(name, []) if (e, "delete") in self.kinds]
             keys = [("id", self.targets(entity)), *((c, self.gone(e).select("gone")) for c, e in clearing)]
             before[name] = _touched(self.t[name], keys).select(*columns(name)).checkpoint()
@@ -199,9 +206,12 @@ class _Replay:
             elif self.replaced is not None and entity == "lead":
                 rows = creates.with_replaced_headers(rows, creates.replaced_headers(creates.last_of_target(self.replaced)))
             after[name] = rows.checkpoint()
-        for entity, rule in deletes.CASCADES.items():
-            for name, column in ((n, c) for n, c in rule.children if n in touched):
-                before[name], after[name] = self.lines(entity, name, column)
+
+        def children(line: tuple[str, str, str]) -> None:
+            before[line[1]], after[line[1]] = self.lines(*line)
+
+        at_once(one, [e for e, n in TABLES.items() if n in touched])
+        at_once(children, [(e, n, c) for e, rule in deletes.CASCADES.items() for n, c in rule.children if n in touched])
         return before, after
 
     def patch(self, rows: DataFrame, entity: str) -> DataFrame:
@@ -266,12 +276,11 @@ class _Replay:
                 self.decide(self.requests.where((F.col("entity") == entity) & (F.col("op") == "delete")), entity, "delete",
                             done, F.when(~done, F.lit("unknown target")))
         starts = dict(self.starts)
-        for name, made in self.made.items():
-            for new in made:
-                top = new.agg(F.max("id")).first()[0]
-                if top is not None:
-                    last, code = starts[name]
-                    starts[name] = max(last, top), code + max(0, top - last)
+        given = [(name, new) for name, made in self.made.items() for new in made]
+        for (name, _), top in zip(given, at_once(lambda made: made[1].agg(F.max("id")).first()[0], given)):
+            if top is not None:
+                last, code = starts[name]
+                starts[name] = top, code + top - last
         return Outcome(_union(self.decided, self.spark, DECISION), before, after, self.events(), starts)
 
 

@@ -26,6 +26,8 @@ FLATTEN = 0.8
 
 #: Least share of all words to keep; a mixture that meets its targets exactly may keep more.
 KEEP = 0.4
+#: Combinations of source, language and topic beyond this number are joined by shuffling.
+SENT_TO_ALL = 200_000
 
 
 def text_kind(text: Column) -> Column:
@@ -112,6 +114,9 @@ def mixing_chances(documents: DataFrame, topic: Column | None = None,
     fitted = rake(cells, targets or {s: flattened_targets(cells, s) for s in SIDES})
     scale = chance_scale(fitted, keep)
     chances = fitted.select(*SIDES, F.least(F.col("weight") / F.col("words") * scale, F.lit(1.0)).alias("raised"))
+    # One row per combination: sent to all tasks if they are few, so that no text is shuffled.
+    if cells.count() <= SENT_TO_ALL:
+        chances = F.broadcast(chances)
     return (rows.join(chances, list(SIDES), "left")
             .withColumn("chance", F.when(F.col("words") > 0, F.col("raised")).otherwise(0.0))
             .select("row", "topic", "words", "chance", (F.col("draw") < F.col("chance")).alias("taken")))

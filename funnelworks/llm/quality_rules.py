@@ -11,6 +11,7 @@ conditional, so judging a corpus is a single pass without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,10 @@ PHRASE = 3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+#: Bits that hold a word's place in texts of up to 32,768 words.
+PLACE_BITS = 15
+
+
 def _words(stats: Column) -> Column:
     return F.greatest(stats["n_words"], F.lit(1))
 
@@ -44,30 +49,27 @@ FEATURES = {
 def _repeated_phrase_words(words: Column) -> Column:
     """Words lying in a phrase that the text holds twice or more.
 
-    Each phrase becomes one long: its hash above, its place in the lowest bits
-    that the text's length needs.  Sorted, equal phrases are neighbours, and 49
-    or more bits of hash remain for a text of up to 32,768 words.
+    The hashes of phrases are sorted with their places, so equal phrases are
+    neighbours.  In texts of up to 32,768 words both fit into one long, which
+    sorts faster: 49 bits of hash above, the place below.
     """
-    def shifted(value: Column, bits: Column, how: str = "shiftrightunsigned") -> Column:
-        return F.call_function(how, value, bits)
-
-    def covered(x: Column) -> Column:
-        bits, ordered = x["bits"], x["phrases"]
-        same = lambda a, b: F.coalesce(shifted(a.bitwiseXOR(b), bits) == 0, F.lit(False))
+    def covered(ordered: Column, phrase: Callable[[Column], Column], place: Callable[[Column], Column]) -> Column:
+        same = lambda a, b: F.coalesce(phrase(a) == phrase(b), F.lit(False))
         again = F.filter(ordered, lambda p, k: same(p, F.get(ordered, k + 1)) | same(p, F.get(ordered, k - 1)))
-        places = F.transform(again, lambda p: p - p.bitwiseAND(shifted(F.lit(-1).cast("long"), bits, "shiftleft")))
         return F.aggregate(
-            F.sort_array(places), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
-            lambda a, i: F.struct((a["n"] + i + PHRASE - F.greatest(i, a["end"])).alias("n"),
-                                  (i + PHRASE).alias("end")))["n"]
-
-    def phrases(bits: Column) -> Column:
-        high = shifted(F.lit(-1).cast("long"), bits, "shiftleft")
-        keys = F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, PHRASE)))
-                           .bitwiseAND(high).bitwiseOR(i.cast("long")))
-        return F.struct(bits.alias("bits"), F.sort_array(F.slice(keys, 1, F.size(words) - PHRASE + 1)).alias("phrases"))
-
-    return F.when(F.size(words) > PHRASE, let(let(F.length(F.bin(F.size(words))), phrases), covered)).otherwise(0)
+            F.sort_array(F.transform(again, place)), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
+            lambda a, i: F.struct((a["n"] + i + PHRASE - F.greatest(i, a["end"])).alias("n"), (i + PHRASE).alias("end")))["n"]
+
+    def phrases(made: Callable[[Column, Column], Column]) -> Column:
+        keys = F.transform(words, lambda w, i: made(F.xxhash64(w, *(F.get(words, i + k) for k in range(1, PHRASE))), i.cast("long")))
+        return F.sort_array(F.slice(keys, 1, F.size(words) - PHRASE + 1))
+
+    low = (1 << PLACE_BITS) - 1
+    short = let(phrases(lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i)),
+                lambda x: covered(x, lambda p: F.shiftright(p, PLACE_BITS), lambda p: p.bitwiseAND(F.lit(low))))
+    long = let(phrases(lambda h, i: F.struct(h.alias("phrase"), i.alias("place"))),
+               lambda x: covered(x, lambda p: p["phrase"], lambda p: p["place"]))
+    return F.when(F.size(words) <= PHRASE, 0).when(F.size(words) <= low + 1, short).otherwise(long)
 
 
 def text_statistics(text: Column) -> Column:

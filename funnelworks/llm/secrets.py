@@ -19,6 +19,7 @@ from re import _parser as regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import adopt_checkpoint_setting
 from ..sources.tables import table_path
 from .expressions import let
 
@@ -121,9 +122,8 @@ def find_secrets(documents: DataFrame, carried: Column, rules: tuple[Rule, ...]
     text = F.coalesce("text", F.lit(""))
     key = [F.xxhash64("doc_id", "text").alias("k1"), F.hash("doc_id", "text").alias("k2")]
     always = [_spans(text, k, r) for k, (r, q) in enumerate(zip(rules, queries)) if q is None]
-    scanned = documents.select(carried.alias("row"), *key, F.flatten(F.array(*always)).cast(SPANS).alias("spans"))
-    wanted = [(t, k, n, 1 << b, (1 << len(s)) - 1) for k, q in enumerate(queries) for n, s in enumerate(q or ())
-              for b, t in enumerate(sorted(s)[:60])]
+    scanned = documents.select(carried.alias("row"), *key, reduce(F.concat, always, F.array().cast(SPANS)).alias("spans"))
+    wanted = [(t, k, n, len(s)) for k, q in enumerate(queries) for n, s in enumerate(q or ()) for t in sorted(s)]
     if not wanted:
         return scanned.select("row", F.sort_array("spans").alias("spans"))
 
@@ -131,14 +131,15 @@ def find_secrets(documents: DataFrame, carried: Column, rules: tuple[Rule, ...]
     postings = documents.select(*key, F.explode(let(F.lower(text), lambda low: F.filter(
         trigrams, lambda t: F.contains(low, t)))).alias("trigram"))
     sets = spark.range(1).select(F.inline(F.array(*(F.struct(*(
-        F.lit(v).cast(c).alias(n) for v, c, n in zip(w, ("string", "int", "int", "long", "long"), ("trigram", "rule", "way", "bit", "all"))))
-        for w in wanted))))
-    candidates = (postings.join(F.broadcast(sets), "trigram").groupBy("k1", "k2", "rule", "way", "all")
-                  .agg(F.bit_or("bit").alias("bits")).where(F.col("bits") == F.col("all"))
-                  .groupBy("k1", "k2").agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("rule"))).alias("rules")))
+        F.lit(v).alias(n) for v, n in zip(w, ("trigram", "rule", "way", "needed")))) for w in wanted))))
+    adopt_checkpoint_setting(spark)
+    # Stored, as both the slots and the rules to verify are read from them.
+    candidates = (postings.join(F.broadcast(sets), "trigram").groupBy("k1", "k2", "rule", "way", "needed")
+                  .agg(F.size(F.collect_set("trigram")).alias("found")).where("found = needed")
+                  .groupBy("k1", "k2").agg(F.collect_set("rule").alias("rules")).checkpoint())
     slots = candidates.select(F.pmod("k1", F.lit(SLOTS)).alias("slot")).distinct()
     verified = reduce(F.concat, (
-        F.when(F.col("rules").bitwiseAND(F.lit(1 << k)) != 0, _spans(F.col("text"), k, r)).otherwise(F.array().cast(SPANS))
+        F.when(F.array_contains("rules", k), _spans(F.col("text"), k, r)).otherwise(F.array().cast(SPANS))
         for k, (r, q) in enumerate(zip(rules, queries)) if q))
     # At most SLOTS rows are broadcast, whatever the number of candidates.
     found = (documents.select(*key, "text").join(F.broadcast(slots), F.pmod("k1", F.lit(SLOTS)) == F.col("slot"), "left_semi")

@@ -164,7 +164,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
     fingerprints(documents, shingle).write.parquet(f"{folder}/fingerprints")
     own = spark.read.parquet(f"{folder}/fingerprints")
     distinct = own.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    (distinct.select("fingerprint").mapInArrow(_variants, "key long, fingerprint long")
+    # Each fingerprint becomes over a hundred rows, so few of them are still spread over many tasks.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (distinct.select("fingerprint").repartition(spread, "fingerprint").mapInArrow(_variants, "key long, fingerprint long")
      .repartition("key").sortWithinPartitions("key").mapInArrow(_meet, "src long, dst long")
      .write.parquet(f"{folder}/links"))
     labels = connected_components(spark.read.parquet(f"{folder}/links")).withColumnRenamed("node", "fingerprint")
@@ -175,10 +177,23 @@ def near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """The rows of documents, all columns, without near-duplicates: each
-    component keeps its smallest doc_id, and rows without an id stay."""
-    others = near_duplicates(documents, shingle).where("doc_id != component_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """The rows of documents, all columns, without near-duplicates: of each
+    component the row with the smallest doc_id stays.
+
+    Rows are told apart by a number that is stored with them, so of repeated
+    rows, or copies without an id, one stays too, and texts that share an id are
+    judged each on its own.
+    """
+    spark = documents.sparkSession
+    folder = new_output_folder(spark, "simhash-rows")
+    (documents.select(F.struct(*documents.columns).alias("row"), F.monotonically_increasing_id().alias("number"))
+     .write.option("compression", "zstd").parquet(folder))
+    rows = spark.read.schema(f"row {documents.schema.simpleString()}, number long").parquet(folder)
+    found = near_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), shingle)
+    ids = rows.select(F.col("number").alias("doc_id"), F.col("row.doc_id").alias("own"))
+    first = F.min(F.struct(F.col("own").isNull(), "own", "doc_id"))["doc_id"]
+    kept = found.join(ids, "doc_id").groupBy("component_id").agg(first.alias("kept")).select("kept")
+    return rows.join(kept, F.col("number") == F.col("kept"), "left_semi").select("row.*")
 
 
 def run_near_duplicates(spark, root: str) -> DataFrame:

@@ -94,3 +94,11 @@ def test_documents(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {c for _, _, c in want if c} | {None}
     assert simhash.near_duplicates(docs.where("false")).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_each_on_its_own(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    clean, other, copy = " ".join(words * 3), " ".join(words[::-1] * 3), " ".join(words[::2] * 5)
+    rows = [(1, copy), (2, copy), (2, clean), (3, other), (3, other), (None, "alone here it is"), (None, "alone here it is")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, copy), (2, clean), (3, other), (None, "alone here it is")], key=str)

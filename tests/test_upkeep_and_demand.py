@@ -5,7 +5,7 @@ import os
 from collections import Counter
 
 import pytest
-from builders import bundle, employee, lead, req
+from builders import bundle, employee, lead
 
 from funnelworks.functions.periods import data_clock
 from funnelworks.operators import deals, demand

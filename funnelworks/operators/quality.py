@@ -132,13 +132,15 @@ def check_unique(tables) -> DataFrame:
     return out
 
 
-def check_references(tables) -> DataFrame:
+def check_references(tables, parents=None) -> DataFrame:
     """Non-null foreign keys whose parent id does not exist: one join per
-    parent table, over the keys of every table that refers to it.
+    parent table, over the keys of every table that refers to it.  Parents are
+    looked up in ``parents`` if given, else in the same tables.
 
     An outer join, since an anti join would be pushed below the union and done
     once per referring table.
     """
+    parents = parents or tables
     referring: dict[str, dict[str, list[str]]] = {}
     for table, spec in SPECS.items():
         for column, parent in spec.references:
@@ -151,7 +153,7 @@ def check_references(tables) -> DataFrame:
 
     return reduce(DataFrame.unionByName, (
         reduce(DataFrame.unionByName, (keys(t, c) for t, c in children.items())).join(
-            tables[parent].select(F.col("id").alias("__pid")), F.col("missing") == F.col("__pid"), "left")
+            parents[parent].select(F.col("id").alias("__pid")), F.col("missing") == F.col("__pid"), "left")
         .where(F.col("__pid").isNull()).drop("__pid")
         for parent, children in referring.items()))
 

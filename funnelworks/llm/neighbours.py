@@ -136,8 +136,9 @@ def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame) -> DataFrame:
     """start, node and d (distance): the ``WIDTH`` nearest nodes that a greedy
     walk from each start (a node) meets."""
     own = starts.join(nodes, F.col("start") == F.col("node")).select("start", F.col("vector").alias("own"))
+    # A node that is near to very many others leads to the nearest of them only.
     links = (graph.select(F.col("u").alias("node"), F.col("v").alias("next"))
-             .unionByName(graph.select(F.col("v").alias("node"), F.col("u").alias("next"))).distinct())
+             .unionByName(_nearest(graph, "v", DEGREE).select(F.col("v").alias("node"), F.col("u").alias("next"))).distinct().checkpoint())
     found = starts.select("start", F.col("start").alias("node"), F.lit(0.0).alias("d"), F.lit(True).alias("open")).checkpoint()
     while True:
         reached = (found.where("open").join(links, "node").select("start", F.col("next").alias("node")).distinct()

@@ -98,14 +98,15 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
 
 
 def records_between(file, start: int, end: int, chunk: int = 1 << 20) -> Iterator[bytes]:
-    """The records whose first byte lies in ``start`` to ``end`` (exclusive)."""
+    """The records whose first byte lies in ``start`` to ``end`` (exclusive).
+    A record that begins well but does not decode to its end is an error."""
     file.seek(start)
     data, at = file.read(end - start + 2), 0  # a first byte may be the range's last
     while True:
         at = data.find(MAGIC, at)
         if at < 0 or start + at >= end:
             return
-        decoder, record, used = zlib.decompressobj(31), [], at
+        decoder, record, used, begun = zlib.decompressobj(31), [], at, False
         try:
             record.append(decoder.decompress(data[at:at + 4096], 16))
             if len(record[0]) < 5:  # the range ends within the header
@@ -114,6 +115,7 @@ def records_between(file, start: int, end: int, chunk: int = 1 << 20) -> Iterato
                 record = [decoder.decompress(file.read(4096), 16)]
             if not record[0].startswith(b"WARC/"):
                 raise zlib.error("not a record")
+            begun = True
             # Decode again from the start, reading on beyond the range where needed.
             decoder, record = zlib.decompressobj(31), []
             while not decoder.eof:
@@ -126,7 +128,9 @@ def records_between(file, start: int, end: int, chunk: int = 1 << 20) -> Iterato
                 record.append(decoder.decompress(piece))
                 used += len(piece)
             used -= len(decoder.unused_data)
-        except zlib.error:
+        except zlib.error as damage:
+            if begun:
+                raise ValueError(f"the record at byte {start + at} is damaged") from damage
             at += 1
             continue
         yield b"".join(record)

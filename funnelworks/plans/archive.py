@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.id_sets import IdSet, id_set, marked
 from ..functions.periods import data_clock
 from ..operators.components import connected_components
 from ..session import new_output_folder
@@ -35,12 +36,22 @@ def _node(table: str, column: str) -> Column:
     return F.col(column) * len(CLOSED) + list(CLOSED).index(table)
 
 
-def _links(t) -> DataFrame:
-    """src and dst: every reference between rows of a deal whose target exists."""
+def _links(t, stored: dict[str, IdSet]) -> DataFrame:
+    """src and dst: every reference between rows of a deal whose target exists,
+    but for those of production jobs, which share the deal of their order."""
     return reduce(DataFrame.unionByName, (
-        t[name].join(t[parent].select(F.col("id").alias("__parent")), F.col(column) == F.col("__parent"), "left_semi")
+        marked(t[name], column, stored[parent], "__there").where("__there")
         .select(_node(name, "id").alias("src"), _node(parent, column).alias("dst"))
-        for name in CLOSED for column, parent in SPECS[name].references if parent in CLOSED))
+        for name in CLOSED if name != "production_jobs" for column, parent in SPECS[name].references if parent in CLOSED))
+
+
+def _placed(t, name: str, stored: dict[str, IdSet]) -> DataFrame:
+    """A table with ``node``, by which its rows find their deal.  Nothing refers
+    to a production job and it names one order at most, so it has the order's."""
+    if name != "production_jobs":
+        return t[name].withColumn("node", _node(name, "id"))
+    return marked(t[name], "order_id", stored["sales_orders"], "__there").withColumn(
+        "node", F.when(F.col("__there"), _node("sales_orders", "order_id")).otherwise(_node(name, "id")))
 
 
 def closed_deals(t, as_of: dt.datetime) -> DataFrame:
@@ -48,12 +59,13 @@ def closed_deals(t, as_of: dt.datetime) -> DataFrame:
     archived, for every row: true if all rows of its deal are closed and none
     was created or changed in the last ``KEPT_DAYS`` days."""
     limit = F.lit(as_of - dt.timedelta(days=KEPT_DAYS)).cast("timestamp_ntz")
+    stored = {name: id_set(t[name].select("id")) for name in CLOSED if name != "production_jobs"}
     rows = reduce(DataFrame.unionByName, (
-        t[name].select(F.lit(name).alias("table_name"), "id", _node(name, "id").alias("node"), F.coalesce(
+        _placed(t, name, stored).select(F.lit(name).alias("table_name"), "id", "node", F.coalesce(
             F.col("status").isin(*closed), F.lit(False)).alias("closed"), F.coalesce(
             F.greatest("created_at", "updated_at") >= limit, F.lit(False)).alias("recent"))
         for name, closed in CLOSED.items()))
-    labels = connected_components(_links(t)).select(F.col("node").alias("__node"), "label")
+    labels = connected_components(_links(t, stored)).select(F.col("node").alias("__node"), "label")
     placed = rows.join(labels, F.col("node") == F.col("__node"), "left").withColumn("deal", F.coalesce("label", "node"))
     deals = placed.groupBy(F.col("deal").alias("__deal")).agg(
         F.count(F.lit(1)).alias("deal_rows"), F.bool_and(F.col("closed") & ~F.col("recent")).alias("archived"))
@@ -64,10 +76,11 @@ def archive_closed_deals(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     """``deals`` as ``closed_deals`` lists them, and each table in two parts,
     ``working/<table>`` and ``archive/<table>``, which together hold its rows."""
     out = {"deals": closed_deals(t, as_of).checkpoint()}
+    moved = {name: id_set(out["deals"].where((F.col("table_name") == name) & F.col("archived")).select("id")) for name in CLOSED}
     for name, (parent, key) in ({n: (n, "id") for n in CLOSED} | LINES).items():
-        moved = out["deals"].where((F.col("table_name") == parent) & F.col("archived")).select(F.col("id").alias("__moved"))
-        for part, how in (("working", "left_anti"), ("archive", "left_semi")):
-            out[f"{part}/{name}"] = t[name].join(moved, F.col(key) == F.col("__moved"), how)
+        rows = marked(t[name], key, moved[parent], "__moved")
+        for part, test in (("working", "NOT __moved"), ("archive", "__moved")):
+            out[f"{part}/{name}"] = rows.where(test).drop("__moved")
     return out
 
 

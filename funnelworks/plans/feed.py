@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..sources.schemas import BUSINESS_TABLES, columns
 from ..sources.tables import load_tables
 from ..sources.writes import write_parquet_all
-from .replay import DECISION, EVENT, Outcome, first_starts, merged, replay
+from .replay import DECISION, EVENT, Outcome, at_once, first_starts, merged, replay
 from .requests import prepared_requests, unique_requests
 
 
@@ -53,10 +53,16 @@ class FeedRun:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
-    def plan(self, requests: DataFrame, epoch_width: int) -> int:
-        """The epoch width, fixed by the first run and reused on restart."""
+    def plan(self, requests: DataFrame, epoch_width: int | None) -> int:
+        """The epoch width, fixed by the first run and reused on restart.
+
+        Every epoch reads the tables anew.  So without a given width the first
+        run takes all its requests as one epoch, however many they are.
+        """
         path = f"{self.folder}/_plan"
         if not self.exists(path):
+            if epoch_width is None:
+                epoch_width = (requests.agg(F.max("seq")).first()[0] or 0) + 1
             self.spark.createDataFrame([(int(epoch_width),)], "epoch_width long").write.parquet(path)
         return int(self.spark.read.parquet(path).first()[0])
 
@@ -93,13 +99,14 @@ class FeedRun:
     def tables_after(self, epoch: int, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Every table as it is after ``epoch``."""
         epochs = [e for e in self.committed() if e <= epoch]
-        out = {}
-        for name in BUSINESS_TABLES:
+
+        def one(name: str) -> DataFrame:
             pairs = [(self._part(e, f"before/{name}"), self._part(e, f"after/{name}")) for e in epochs]
-            out[name] = merged(stored[name].select(*columns(name)), [p for p in pairs if p[0] is not None])
-        return out
+            return merged(stored[name].select(*columns(name)), [p for p in pairs if p[0] is not None])
+
+        return dict(zip(BUSINESS_TABLES, at_once(one, list(BUSINESS_TABLES))))
 
-    def run(self, stored: dict[str, DataFrame], feed: DataFrame, epoch_width: int = 1_000_000,
+    def run(self, stored: dict[str, DataFrame], feed: DataFrame, epoch_width: int | None = None,
             stop_after: int | None = None) -> bool:
         """Apply the remaining epochs; True once the whole feed is applied.
 
@@ -110,7 +117,7 @@ class FeedRun:
         requests = unique_requests(feed).withColumn("__epoch", (F.col("seq") / F.lit(width)).cast("long"))
         epochs = [r[0] for r in requests.select("__epoch").distinct().orderBy("__epoch").collect()]
         done = self.committed()
-        tables = dict(stored) | (self.tables_after(done[-1], stored) if done else {})
+        last = done[-1] if done else None
         starts = self._starts(done[-1]) if done else first_starts(stored)
         applied = 0
         for epoch in epochs:
@@ -118,8 +125,9 @@ class FeedRun:
                 continue
             if stop_after is not None and applied >= stop_after:
                 return False
+            tables = dict(stored) | ({} if last is None else self.tables_after(last, stored))
             batch = prepared_requests(requests.where(F.col("seq").between(
-                epoch * width, (epoch + 1) * width - 1)).drop("__epoch")).checkpoint()
+                epoch * width, (epoch + 1) * width - 1)).drop("__epoch")).drop("body").checkpoint()
             outcome = replay(tables, batch, starts, stored["lead_products"])
             out = self.epoch_folder(epoch, self._attempt(epoch))
             outputs = self._outputs(outcome)
@@ -129,7 +137,7 @@ class FeedRun:
             write_parquet_all(outputs, out)
             self._fs.create(self._path(f"{out}/_SUCCESS_EPOCH"), False).close()
             self.commit(epoch)
-            tables, starts = dict(stored) | self.tables_after(epoch, stored), outcome.starts
+            last, starts = epoch, outcome.starts
             applied += 1
         return True
 
@@ -183,7 +191,7 @@ def table_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
 
 # --- jobs over stored tables ----------------------------------------------
 
-def run_apply_change_feed(spark, root, epoch_width: int = 1_000_000):
+def run_apply_change_feed(spark, root, epoch_width: int | None = None):
     from ..session import new_output_folder
     t = load_tables(spark, root)
     run = FeedRun(spark, new_output_folder(spark, "change-feed"))
@@ -196,7 +204,7 @@ def run_table_fingerprints(spark, root):
     return table_fingerprints(load_tables(spark, root))
 
 
-def run_feed_decisions(spark, root, epoch_width: int = 1_000_000):
+def run_feed_decisions(spark, root, epoch_width: int | None = None):
     """Per request of the whole feed: entity, op, accepted and reject reason."""
     from ..session import new_output_folder
     t = load_tables(spark, root)

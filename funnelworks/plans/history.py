@@ -131,7 +131,7 @@ def totals_by_day(stored: DataFrame, changes: DataFrame, days: DataFrame) -> Dat
                         ).where("day IS NOT NULL")
 
 
-def keep_totals(run: FeedRun, stored: dict[str, DataFrame], feed: DataFrame, epoch_width: int = 1_000_000) -> DataFrame:
+def keep_totals(run: FeedRun, stored: dict[str, DataFrame], feed: DataFrame, epoch_width: int | None = None) -> DataFrame:
     """Totals at the end of each day of the feed, day and one column each.
 
     ``run`` follows ``total_changes``.  The stored tables are counted once, for
@@ -162,7 +162,7 @@ def run_feed_row_changes(spark: SparkSession, root: str) -> DataFrame:
     return row_changes(outcome.before, outcome.after)
 
 
-def run_keep_kpis_current(spark: SparkSession, root: str, epoch_width: int = 1_000_000) -> DataFrame:
+def run_keep_kpis_current(spark: SparkSession, root: str, epoch_width: int | None = None) -> DataFrame:
     """Apply the feed and write the totals at the end of each day."""
     t = load_tables(spark, root)
     run = FeedRun(spark, new_output_folder(spark, "totals-feed"), follow=total_changes)

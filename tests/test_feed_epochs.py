@@ -32,3 +32,11 @@ def test_a_feed_is_one_epoch_unless_a_width_is_given(spark):
     final = run.final_tables(stored)
     assert [r.id for r in final["leads"].collect()] == [2]
     assert [(r.status, r.notes) for r in final["opportunities"].collect()] == [("Won", "late")]
+
+
+def test_totals_follow_a_feed_in_one_epoch(spark):
+    t = far_apart(spark)
+    run = new_run(spark, follow=history.total_changes)
+    totals = history.keep_totals(run, {n: t[n] for n in BUSINESS_TABLES}, t["change_requests"]).collect()
+    assert run.committed() == [0]
+    assert max(totals)[1:3] == (1, 0)

@@ -25,6 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.id_sets import id_set, marked
 from ..sources.schemas import BUSINESS_TABLES, columns
 from . import creates, deletes, patches
 from .numbering import number_rows
@@ -84,8 +85,7 @@ def _touched(table: DataFrame, keys: list[tuple[str, DataFrame]]) -> DataFrame:
     """Rows whose column is among the given ids, for any of the pairs."""
     out, hit = table, F.lit(False)
     for k, (column, ids) in enumerate(keys):
-        named = ids.toDF(f"__k{k}").where(f"__k{k} IS NOT NULL").distinct()
-        out, hit = out.join(named, F.col(column) == F.col(f"__k{k}"), "left"), hit | F.col(f"__k{k}").isNotNull()
+        out, hit = marked(out, column, id_set(ids), f"__k{k}"), hit | F.col(f"__k{k}")
     return out.where(hit).select(*table.columns)
 
 
@@ -135,11 +135,11 @@ class _Replay:
 
     def judge_targets(self) -> None:
         """Adds ``__known`` to the requests: their target is alive."""
-        asked = self.requests.where("op <> 'create' AND target_id IS NOT NULL")
+        asked = self.asked = self.requests.where("op <> 'create' AND target_id IS NOT NULL").select("seq", "entity", "op", "target_id").checkpoint()
+        stored = at_once(lambda e: _touched(self.t[TABLES[e]].select("id"), [("id", self.targets(e))]), list(TABLES))
         rows = []
-        for entity, name in TABLES.items():
-            ids = asked.where(F.col("entity") == entity).select("target_id")
-            rows.append(_touched(self.t[name].select("id"), [("id", ids)]).select(F.lit(entity).alias("__e"), F.col("id").alias("__id"), F.lit(-1).cast("long").alias("__born")))
+        for (entity, name), known in zip(TABLES.items(), stored):
+            rows.append(known.select(F.lit(entity).alias("__e"), F.col("id").alias("__id"), F.lit(-1).cast("long").alias("__born")))
             rows += [new.select(F.lit(entity).alias("__e"), F.col("id").alias("__id"), F.col("seq").alias("__born")) for new in self.made[name]]
         born = reduce(DataFrame.unionByName, rows).groupBy("__e", "__id").agg(F.min("__born").alias("__born")).checkpoint()
         same = (F.col("entity") == F.col("__e")) & (F.col("target_id") == F.col("__id"))
@@ -175,7 +175,7 @@ class _Replay:
             self.made["lead_products"].append(number_rows(lines, ["seq", "pos"], self.starts["lead_products"][0], alias="id").checkpoint())
 
     def targets(self, entity: str) -> DataFrame:
-        return self.requests.where((F.col("entity") == entity) & F.col("__known")).select("target_id")
+        return self.asked.where(F.col("entity") == entity).select("target_id")
 
     def with_new(self, name: str, before: DataFrame) -> DataFrame:
         return reduce(DataFrame.unionByName, (new.select(*columns(name), F.col("seq").alias("__born")) for new in self.made[name]),

@@ -40,3 +40,10 @@ def test_totals_follow_a_feed_in_one_epoch(spark):
     totals = history.keep_totals(run, {n: t[n] for n in BUSINESS_TABLES}, t["change_requests"]).collect()
     assert run.committed() == [0]
     assert max(totals)[1:3] == (1, 0)
+
+
+def test_touched_rows_are_found_without_moving_the_table(spark):
+    t = far_apart(spark)
+    ids = t["change_requests"].select("target_id")
+    rows = _touched(t["opportunities"], [("id", ids), ("lead_id", ids)])
+    assert shuffles(rows) == 0 and [r.id for r in rows.collect()] == [1]

@@ -306,6 +306,6 @@ def merged(stored: DataFrame, outcomes: list[tuple[DataFrame, DataFrame]]) -> Da
     parts = [rows.withColumn("__batch", F.lit(2 * k + place)) for k, pair in enumerate(outcomes) for place, rows in enumerate(pair)]
     touched = reduce(DataFrame.unionByName, parts)
     # Of a row's versions the latest counts; one that is last seen before a batch was removed by it.
-    latest = touched.groupBy(F.col("id").alias("__id")).agg(F.max_by(F.struct(*stored.columns, "__batch"), "__batch").alias("r"))
-    kept = stored.join(latest.select("__id"), F.col("id") == F.col("__id"), "left_anti")
+    latest = touched.groupBy(F.col("id").alias("__id")).agg(F.max_by(F.struct(*stored.columns, "__batch"), "__batch").alias("r")).checkpoint()
+    kept = marked(stored, "id", id_set(latest.select("__id")), "__touched").where("NOT __touched").drop("__touched")
     return kept.unionByName(latest.where("r.__batch % 2 = 1").select("r.*").drop("__batch"))

@@ -47,3 +47,11 @@ def test_touched_rows_are_found_without_moving_the_table(spark):
     ids = t["change_requests"].select("target_id")
     rows = _touched(t["opportunities"], [("id", ids), ("lead_id", ids)])
     assert shuffles(rows) == 0 and [r.id for r in rows.collect()] == [1]
+
+
+def test_tables_are_put_together_without_moving_them(spark):
+    t = far_apart(spark)
+    before, after = t["leads"].where("id = 1"), t["leads"].where("id = 1").selectExpr("* EXCEPT (notes)", "'new' AS notes").select(t["leads"].columns)
+    rows = merged(t["leads"], [(before, after)])
+    assert shuffles(rows) == 0
+    assert sorted((r.id, r.notes) for r in rows.collect()) == [(1, "new"), (2, None)]

@@ -1,10 +1,9 @@
 """Which tokens of two tokenizers stand for the same bytes of a text.
 
 Both tokenizers cut the same bytes, so their tokens meet wherever both end.
-The places where tokens of one end are the keys of a dictionary to how many
-tokens lie before them; the keys that both dictionaries hold cut both lists of
-ids into groups.  Every token has at least one byte, so the last tokens of a
-group, and only they, end together: they are its link.
+These places cut both lists of ids into groups.  Every token has at least one
+byte, so the last tokens of a group, and only they, end together: they are its
+link.
 
 How often a link occurs in the whole corpus tells a usual translation from a
 chance one.  Documents are kept in blocks of a few megabytes.  A block sends
@@ -17,11 +16,12 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_output_folder
@@ -32,10 +32,12 @@ from .tokens import read_tokenizer, tokenizer_path
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose links are looked up together.
 BLOCK = 8_000_000
+#: Bytes of text whose alignment a worker holds before it hands it on.
+TOGETHER = 1_000_000
 #: A run of so many signs without white space goes to the library that merges long runs in less than quadratic time.
 LONG_RUN = re.compile(r"\S{3000}")
 
-ALIGNED = "doc_id long, block long, n_a long, n_b long, n_groups long, groups string, links binary"
+ALIGNED = "doc_id long, block long, n_a long, n_b long, n_groups long, groups string, links array<long>"
 
 
 def byte_of_sign() -> dict[str, int]:
@@ -51,10 +53,8 @@ class ByteLevel:
 
     def __init__(self, spec: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
+        self.spec = spec
         model, signs = json.loads(spec)["model"], byte_of_sign()
         self.bytes = {i: bytes(signs[s] for s in token) for token, i in model["vocab"].items() if set(token) <= signs.keys()
                       and not re.fullmatch(r"<\|\S+\|>", token)}
@@ -63,10 +63,19 @@ class ByteLevel:
         self.quick = merged == sorted(merged) and tiktoken.Encoding(
             "described", pat_str=SPLIT, mergeable_ranks={b: i for i, b in self.bytes.items()}, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
+    @cached_property
+    def tokenizer(self):
+        """The library that takes any text, made when a text needs it."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.spec)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(self, text: str) -> np.ndarray:
         if self.quick and not LONG_RUN.search(text):
-            return self.quick.encode_ordinary(text)
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+            return self.quick.encode_to_numpy(text).astype(np.int64)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
 
 
 class Pieces:
@@ -91,7 +100,9 @@ class Aligner:
         self.a, self.b = ByteLevel(spec), Pieces(model)
         self.width = len(self.b.bytes)
         self.sizes = [np.array([len(t.bytes.get(i, b"")) for i in range(max(t.bytes) + 1)]) for t in (self.a, self.b)]
-        self.names = [str(i) for i in range(max(*self.a.bytes, *self.b.bytes) + 1)]
+        self.n_names = max(*self.a.bytes, *self.b.bytes) + 1
+        #: Every id as text with each of the signs that may follow it.
+        self.names = np.array([f"{i}{sign}" for sign in ",|;" for i in range(self.n_names)], "S")
 
     @classmethod
     def shared(cls, spec: str, model: bytes) -> Aligner:
@@ -101,35 +112,41 @@ class Aligner:
             cls._made[key] = cls(spec, model)
         return cls._made[key]
 
-    def __call__(self, text: str | None) -> tuple[int, int, int, str, bytes]:
+    def __call__(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
         """Numbers of ids of both and of groups, the groups as text, and the
         links, each as one number.  All are empty unless both tokenizers give
         back the text's bytes."""
-        nothing = 0, 0, 0, "", b""
+        nothing = 0, 0, 0, "", np.empty(0, np.int64)
         if not text:
             return nothing
         a, b, whole = self.a.encode(" " + text), self.b.encode(text), b" " + text.encode()
         if b"".join(map(self.b.bytes.get, b)) != whole:
             return nothing
-        ids_a, ids_b = np.array(a), np.array(b)
-        ends_a, ends_b = np.cumsum(self.sizes[0][ids_a]), np.cumsum(self.sizes[1][ids_b])
+        b = np.array(b, np.int64)
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         if ends_a[-1] != len(whole):  # a byte-level token never changes a byte, it can only be missing
             return nothing
-        after_a, after_b = dict(zip(ends_a.tolist(), range(1, len(a) + 1))), dict(zip(ends_b.tolist(), range(1, len(b) + 1)))
-        common = sorted(after_a.keys() & after_b.keys())
-        cuts_a, cuts_b = list(map(after_a.get, common)), list(map(after_b.get, common))
-        names_a, names_b = list(map(self.names.__getitem__, a)), list(map(self.names.__getitem__, b))
-        groups = ";".join([
-            (names_a[i] if j - i == 1 else ",".join(names_a[i:j])) + "|" + (names_b[k] if n - k == 1 else ",".join(names_b[k:n]))
-            for i, j, k, n in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)])
-        links = ids_a[np.array(cuts_a) - 1] * self.width + ids_b[np.array(cuts_b) - 1]
-        return len(a), len(b), len(common), groups, links.astype("<u8").tobytes()
+        is_end = np.zeros((2, len(whole) + 1), bool)
+        is_end[0, ends_a] = is_end[1, ends_b] = True
+        last_a, last_b = is_end[1, ends_a], is_end[0, ends_b]
+        links = a[last_a] * self.width + b[last_b]
+        return len(a), len(b), len(links), self.written(a, b, last_a, last_b), links
+
+    def written(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """``a1,a2|b1;a3|b2,b3``, given which ids are the last of their group."""
+        before = np.concatenate(([0], np.flatnonzero(last_b) + 1))  # ids of b before each group
+        place = np.arange(len(a)) + before[np.cumsum(last_a) - last_a]
+        names, of_b = np.empty(len(a) + len(b), np.int64), np.ones(len(a) + len(b), bool)
+        of_b[place] = False
+        names[place] = a + self.n_names * last_a
+        names[of_b] = b + 2 * self.n_names * last_b
+        return self.names[names].tobytes().translate(None, b"\0")[:-1].decode()
 
 
 def align_tokenizers(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Per document its ids' alignment: n_a, n_b, n_groups, ``groups`` as
-    ``a1,a2|b1;a3|b2,b3`` and ``links``, unsigned 64-bit numbers that hold the
-    first tokenizer's id times the second's number of pieces, plus its id.
+    ``a1,a2|b1;a3|b2,b3`` and ``links``, numbers that hold the first tokenizer's
+    id times the second's number of pieces, plus its id.
     ``block`` names the documents that were read together.
 
     A null or empty text, or one that a tokenizer cannot give back (it may
@@ -145,10 +162,13 @@ def align_tokenizers(documents: DataFrame, byte_level: str, pieces: str) -> Data
         aligner = Aligner.shared(*shared.value)
         block, size = TaskContext.get().partitionId() << 32, 0
         names = [c.split()[0] for c in ALIGNED.split(", ")]
-        kinds = [pa.int64()] * 5 + [pa.string(), pa.binary()]
+        kinds = [pa.int64()] * 5 + [pa.string()]
 
         def made(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 7, kinds)], names=names)
+            *plain, links = zip(*rows) if rows else [()] * 7
+            ends = np.cumsum([0, *map(len, links)])
+            links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.empty(0, np.int64), *links]))
+            return pa.RecordBatch.from_arrays([*map(pa.array, plain, kinds), links], names=names)
 
         for batch in batches:
             rows, waiting = [], 0
@@ -160,7 +180,7 @@ def align_tokenizers(documents: DataFrame, byte_level: str, pieces: str) -> Data
                 size += length
                 rows.append((doc_id.as_py(), block, *aligner(text)))
                 waiting += length
-                if waiting > BLOCK:
+                if waiting > TOGETHER:
                     yield made(rows)
                     rows, waiting = [], 0
             yield made(rows)
@@ -169,49 +189,32 @@ def align_tokenizers(documents: DataFrame, byte_level: str, pieces: str) -> Data
                             ).mapInArrow(align, ALIGNED)
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """block, link and n: how often each different link occurs in a block (a
-    block that came in several batches has several rows for a link)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            starts = np.flatnonzero(np.diff(blocks, prepend=-1)) if len(blocks) else []
-            for start, end in zip(starts, [*starts[1:], len(blocks)]):
-                links, n = np.unique(np.frombuffer(b"".join(batch.column("links")[start:end].to_pylist()), "<u8"),
-                                     return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(links), blocks[start])), pa.array(links.astype(np.int64)),
-                                                  pa.array(n.astype(np.int64))], names=["block", "link", "n"])
-
-    return aligned.select("block", "links").mapInArrow(count, "block long, link long, n long")
-
-
 def with_link_counts(aligned: DataFrame, n_pieces: int) -> DataFrame:
     """``aligned`` (stored, as it is read twice) with n_best and count_sum in
     place of the links: how many links are the commonest in the corpus for
     their second id, ties included, and the links' corpus-wide counts added up."""
-    local = count_links(aligned)
+    links = aligned.select(F.col("block").alias("home"), F.explode("links").alias("link"))
+    # A filter and a column that both uses of the counts need anyway: so Spark counts the links once.
+    local = links.where("link IS NOT NULL").groupBy("home", "link").agg(F.count("*").alias("n"))
     totals = local.groupBy("link").agg(F.sum("n").alias("total"))
-    piece = F.col("link") % n_pieces
-    highest = totals.groupBy(piece.alias("piece")).agg(F.max("total").alias("highest"))
-    judged = totals.join(highest, piece == F.col("piece")).select("link", "total", (F.col("total") == F.col("highest")).alias("best"))
-    found = local.select("block", "link").join(judged, "link")
+    highest = F.max("total").over(Window.partitionBy(F.col("link") % n_pieces))
+    found = local.join(totals.select("link", "total", (F.col("total") == highest).alias("best")), "link")
     kept = [f for f in aligned.schema if f.name not in ("block", "links")]
 
     def add_up(documents: pa.Table, counts: pa.Table) -> pa.Table:
-        links, first = np.unique(counts.column("link").to_numpy(), return_index=True)
-        total = counts.column("total").to_numpy()[first]
-        best = counts.column("best").to_numpy(zero_copy_only=False)[first]
-        sums = []
-        for row in documents.column("links"):
-            place = np.searchsorted(links, np.frombuffer(row.as_py(), "<u8").astype(np.int64))
-            sums.append((int(best[place].sum()), int(total[place].sum())) if len(place) else (0, 0))
-        out = documents.select([f.name for f in kept])
+        order = np.argsort(counts.column("link").to_numpy())
+        known, total, best = (counts.column(c).to_numpy()[order] for c in ("link", "total", "best"))
+        out, sums = documents.select([f.name for f in kept]), []
+        for links in documents.column("links").chunks:
+            place = np.searchsorted(known, links.flatten().to_numpy())
+            ends = links.offsets.to_numpy() - links.offsets[0].as_py()
+            sums.append([np.diff(np.concatenate(([0], np.cumsum(values[place])))[ends]) for values in (best, total)])
         for name, values in zip(("n_best", "count_sum"), zip(*sums)):
-            out = out.append_column(name, pa.array(values, pa.int64()))
+            out = out.append_column(name, pa.array(np.concatenate(values), pa.int64()))
         return out
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept) + ", n_best long, count_sum long"
-    return aligned.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(add_up, schema)
+    return aligned.groupBy("block").cogroup(found.groupBy("home")).applyInArrow(add_up, schema)
 
 
 def run_alignment(spark, root: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:

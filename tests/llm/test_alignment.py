@@ -65,3 +65,23 @@ def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     aligned = alignment.align_tokenizers(none, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
     assert alignment.with_link_counts(aligned, 32000).collect() == []
+
+
+def test_links_are_counted_once_and_not_in_python(spark, capsys):
+    """Any number of links may be in a batch of rows, so Python workers get only the links of one block at a time."""
+    documents = spark.createDataFrame([(k, "some words " * (k % 5)) for k in range(50)], "doc_id long, text string")
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    counted = alignment.with_link_counts(alignment.align_tokenizers(documents, *paths).checkpoint(), 32000)
+    assert len(counted.collect()) == 50
+    capsys.readouterr()
+    counted.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "MapInArrow" not in plan
+    assert plan.count("Generate explode") == 1
+
+
+def test_documents_without_tokens(spark):
+    documents = spark.createDataFrame([(1, None), (2, ""), (3, None)], "doc_id long, text string")
+    aligned = alignment.align_tokenizers(documents, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    rows = alignment.with_link_counts(aligned.checkpoint(), 32000).collect()
+    assert sorted(map(tuple, rows)) == [(k, 0, 0, 0, "", 0, 0) for k in (1, 2, 3)]

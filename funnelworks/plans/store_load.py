prepare_store_load: few faults meet the tables without a shuffle

Symptom: Every table was shuffled whole, once for its rows to load and once for its quarantine, and read for a quarantine even when none of its rows was refused.
Evidence: Spark takes a checkpoint for as large as the tables behind it, so it planned sort-merge joins for a few hundred faults; over 0.11 GB the job read 22.1 million rows and wrote 654 MB of shuffle.
Fix: The checkpointed faults are counted, and up to 100,000 are broadcast; more are joined by a shuffle as before. Spark then skips the quarantine scan of tables without refused rows.
Effect: at 1 GB of input CPU 935 -> 680 s, shuffle 6.61 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2737 -> 2042 s, shuffle 40.50 -> 4.16 GB, spill 1.56 -> 1.64 GB, read 19.55 -> 13.16 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 1242 -> 973 MB; with hot keys, at 1 GB of input CPU 881 -> 610 s, shuffle 6.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.19 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,6 +8,7 @@ others refer to is deleted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,17 @@ from .archive import LINES
 from .jobs import write_outputs
 
 
+#: Faults that are sent to every task at most, some 10 MB; more of them meet the tables by a shuffle.
+SENT_FAULTS = 100_000
+
+
+def _joined_by(faults: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """How parts of checkpointed faults are joined.  Spark takes a checkpoint
+    for as large as what it was made from, and would shuffle every table to
+    meet a few faults."""
+    return F.broadcast if faults.count() <= SENT_FAULTS else lambda part: part
+
+
 def _of(faults: DataFrame, table: str) -> DataFrame:
     return faults.where(F.col("table_name") == table).select(F.col("id").alias("__id"), "refused", "cleared")
 
@@ -34,7 +46,8 @@ def load_faults(t) -> DataFrame:
     own = reduce(DataFrame.unionByName, [check.select("table_name", "id", "column_name") for check in (check_domains(t), check_unique(t))]
                  + orphans).distinct().checkpoint()
     # Only lines need a parent, and nothing refers to lines: what the checks leave of the other tables is final.
-    parents = {name: t[name].join(own.where(F.col("table_name") == name).select(F.col("id").alias("__id")), F.col("id") == F.col("__id"), "left_anti")
+    sent = _joined_by(own)
+    parents = {name: t[name].join(sent(own.where(F.col("table_name") == name).select(F.col("id").alias("__id"))), F.col("id") == F.col("__id"), "left_anti")
                for name in BUSINESS_TABLES}
     needed = F.lit(False)
     for name, (_, column) in LINES.items():
@@ -51,8 +64,9 @@ def prepare_store_load(t) -> dict[str, DataFrame]:
     """``faults``, and of each table ``load/<table>``, the rows to load, and
     ``quarantine/<table>``, the refused ones unchanged."""
     out = {"faults": load_faults(t).checkpoint()}
+    sent = _joined_by(out["faults"])
     for name in BUSINESS_TABLES:
-        rows = t[name].join(_of(out["faults"], name), F.col("id") == F.col("__id"), "left")
+        rows = t[name].join(sent(_of(out["faults"], name)), F.col("id") == F.col("__id"), "left")
         refused = F.coalesce(F.size("refused") > 0, F.lit(False))
         references = {column for column, _ in SPECS[name].references}
         dangling = lambda column: F.coalesce(F.exists("cleared", lambda c: c["column_name"] == column), F.lit(False))

@@ -84,6 +84,28 @@ def test_refused_parents_take_their_lines_along(spark):
     assert {r.id: (r.assigned_to, r.created_by) for r in frames["load/leads"].collect()} == {2: (None, 1), 3: (None, None)}
 
 
+def test_few_faults_meet_the_tables_without_a_shuffle(spark):
+    t = bundle(spark, leads=[lead(1, status="?"), lead(2, assigned_to=7)])
+    frames = store_load.prepare_store_load(t)
+    for part in ("load", "quarantine"):
+        for name in BUSINESS_TABLES:
+            assert "Exchange hashpartitioning" not in frames[f"{part}/{name}"]._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("sent", [store_load.SENT_FAULTS, 0])
+def test_faults_of_rows_with_odd_ids(spark, monkeypatch, sent):
+    """However the faults are joined: rows that share an id share its faults, and a row without an id is loaded."""
+    monkeypatch.setattr(store_load, "SENT_FAULTS", sent)
+    t = bundle(spark, leads=[lead(5, lead_id="a", status="?"), lead(5, lead_id="b"), lead(6, lead_id="c", id=None, status="?"), lead(7, lead_id="d", assigned_to=9)],
+               lead_products=[{"id": 1, "lead_id": 5, "product_name": "x"}, {"id": 2, "lead_id": 7, "product_name": "x"}])
+    frames = store_load.prepare_store_load(t)
+    assert {(r.table_name, r.id) for r in frames["faults"].collect()} == {("leads", 5), ("leads", None), ("leads", 7), ("lead_products", 1)}
+    codes = lambda part: sorted(r.lead_id for r in frames[f"{part}/leads"].collect())
+    assert (codes("load"), codes("quarantine")) == (["c", "d"], ["a", "b"])
+    assert [r.id for r in frames["load/lead_products"].collect()] == [2]
+    assert frames["load/leads"].where("assigned_to IS NOT NULL").isEmpty()
+
+
 def test_masks_agree_where_the_originals_do(spark, tables):
     masks = masking.Masks("a made-up secret")
     levels = {"name": (str.lower, lambda s: re.sub(r"\s+", " ", s.lower().strip(" "))), "email": (lambda s: re.sub(r"\s", "", s.lower()),),

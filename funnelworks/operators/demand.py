products_bought_together: pair small baskets where their lines lie

Symptom: The job shuffled about three times as much as it read and evaluated the lines of Delivered orders several times.
Evidence: Every basket was dealt anew by basket and part, on both sides of the pairing join, although only baskets of over 500 products are cut into parts; over 0.03 GB that wrote 98 MB of shuffle and read 185 MB.
Fix: The job that counts the baskets also finds the longest one. If none has over 500 lines, baskets are joined by order alone, which reuses the shuffle that brought their lines together. With a longer one the pairing works in parts as before.
Effect: at 1 GB of input CPU 416 -> 343 s, shuffle 0.86 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 914 -> 925 MB; at 6 GB of input CPU 1707 -> 902 s, shuffle 5.02 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.58 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1418 -> 1481 MB; with hot keys, at 1 GB of input CPU 482 -> 401 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 914 -> 914 MB.

@@ -77,23 +77,25 @@ def products_bought_together(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every pair of products on a common Delivered order, with the orders that
     hold both and each, and the lift over chance.
 
-    A large basket is cut into parts, each of which meets the whole basket in a
-    task of its own.
+    Baskets are paired where their lines lie, unless there are large ones.  Then
+    all are dealt anew, and a large basket is cut into parts, each of which meets
+    the whole basket in a task of its own.
     """
     sold = orders.where("status = 'Delivered'").select(F.col("id").alias("__order"))
     lines = items.join(sold, F.col("order_id") == F.col("__order"), "left_semi").select("order_id", "product_name")
-    held = lines.select("order_id", F.lower("product_name").alias("product")).distinct()
-    parts = held.groupBy(F.col("order_id").alias("basket")).agg(F.ceil(F.count(F.lit(1)) / BASKET_PART).alias("parts"))
-    sized = held.join(parts, F.col("order_id") == F.col("basket"))
-    a = sized.select("basket", F.pmod(F.xxhash64("product"), "parts").alias("part"), F.col("product").alias("a"))
-    b = sized.select("basket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("product").alias("b"))
-    pairs = a.join(b, ["basket", "part"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together"))
+    total, most = lines.groupBy("order_id").count().agg(F.count(F.lit(1)), F.coalesce(F.max("count"), F.lit(0))).first()
+    held = lines.select(F.col("order_id").alias("basket"), F.lower("product_name").alias("product")).distinct()
+    a, b, same = held.withColumnRenamed("product", "a"), held.withColumnRenamed("product", "b"), ["basket"]
+    if most > BASKET_PART:
+        parts = held.groupBy("basket").agg(F.ceil(F.count(F.lit(1)) / BASKET_PART).alias("parts"))
+        a = a.join(parts, "basket").select("basket", F.pmod(F.xxhash64("a"), "parts").alias("part"), "a")
+        b = b.join(parts, "basket").select("basket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "b")
+        same = ["basket", "part"]
+    pairs = a.join(b, same).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together"))
     single = held.groupBy("product").agg(F.count(F.lit(1)).alias("n")).join(spelled(lines, "key"), F.col("product") == F.col("key"))
-    baskets = parts.agg(F.count(F.lit(1)).alias("baskets"))
     for side in "ab":
         pairs = pairs.join(single.select(F.col("product").alias(f"__{side}"), F.col("n").alias(f"orders_{side}"), F.col("key_name").alias(f"product_{side}")),
                            F.col(side) == F.col(f"__{side}"))
-    total = baskets.first()[0]
     lift = F.col("orders_together").cast("double") * F.lit(total) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 

@@ -84,6 +84,33 @@ def test_demand_forecast_beats_repeating_the_last_month(spark, root):
     assert {tuple(r) for r in early.collect()} == {tuple(r) for r in forecasts.where(f"month = '{month}'").collect()}
 
 
+def _baskets(spark, baskets):
+    """Delivered orders of made-up products, by order id."""
+    return bundle(spark, sales_orders=[{"id": i, "status": "Delivered"} for i in baskets] + [{"id": 99, "status": "Pending"}],
+                  order_items=[{"id": n, "order_id": i, "product_name": p} for n, (i, p) in enumerate(
+                      [(i, p) for i, held in baskets.items() for p in held] + [(99, "Desk"), (99, "Sofa"), (None, "Desk")])])
+
+
+@pytest.mark.parametrize("part", [demand.BASKET_PART, 2])
+def test_pairs_of_odd_baskets(spark, monkeypatch, part):
+    """Whether or not baskets are cut: repeated lines and other spellings count once, lines without a name only as a basket."""
+    monkeypatch.setattr(demand, "BASKET_PART", part)
+    t = _baskets(spark, {1: ["desk", "Desk", "Lamp", "Lamp"], 2: ["Desk", "lamp", "Chair", "Bed", "Sofa"], 3: [None], 4: ["Lamp", None], 5: []})
+    got = {(r.product_a, r.product_b): tuple(r)[2:] for r in demand.products_bought_together(t["sales_orders"], t["order_items"]).collect()}
+    n = {"Bed": 1, "Chair": 1, "Desk": 2, "Lamp": 3, "Sofa": 1}
+    both = {(a, b): 2 if (a, b) == ("Desk", "Lamp") else 1 for a in n for b in n if a < b}
+    assert got == {(a, b): (k, n[a], n[b], k * 4.0 / (n[a] * n[b])) for (a, b), k in both.items()}
+    assert demand.products_bought_together(t["sales_orders"].limit(0), t["order_items"]).isEmpty()
+
+
+def test_small_baskets_are_paired_where_they_lie(spark):
+    t = _baskets(spark, {1: ["Desk", "Lamp"]})
+    plan = demand.products_bought_together(t["sales_orders"], t["order_items"])._jdf.queryExecution().executedPlan().toString()
+    dealt = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # By order, by pair or by product; nothing is dealt by basket once more.
+    assert dealt and not [keys for keys in dealt if keys.startswith("basket")]
+
+
 TOUCHED = {"opportunity": [("opportunities", "id", "removed"), ("quotations", "opportunity_id", "nulled")],
            "quotation": [("quotations", "id", "removed"), ("quotation_items", "quotation_id", "removed"), ("sales_orders", "quotation_id", "nulled")],
            "order": [("sales_orders", "id", "removed"), ("order_items", "order_id", "removed"), ("production_jobs", "order_id", "nulled")],

op8_near_duplicates: send each fingerprint under half as many keys

Symptom: Shuffled data grew faster than the documents, with a power of 1.24, and was nearly as large as the input.
Evidence: Each fingerprint was sent under 131 keys, 30.9 million rows for 249,000 fingerprints. Their number grows in proportion; the shuffled bytes grow faster, probably because the rows of one fingerprint compress less when more partitions share them.
Fix: With the first third of the bits left out, one flip on either side finds all pairs but those with three differences in the other two thirds. For these it is enough to clear one bit of one third, so about 66 keys do. Crowded keys now also link members two bits apart in the part left out, which other keys did before.
Effect: at 0.6 GB of input CPU 452 -> 300 s, shuffle 0.81 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 2138 -> 1684 s, shuffle 8.15 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.20 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 0.6 GB of input CPU 314 -> 298 s, shuffle 0.65 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -1,10 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints a few bits apart.
 
-Two fingerprints within three bits meet in the middle: leave out the third of
-the bits that holds a difference, and at most two remain, one for either side
-to flip.  So every different fingerprint is sent, with each third left out in
-turn, under its other bits as they are and with any one of them flipped; rows
-that meet under a key are compared in full.  Where very many different
+Two fingerprints within three bits meet in the middle: leave out a third of the
+bits that holds a difference, and at most two remain, one for either side to
+flip.  So every different fingerprint is sent, with the first third left out,
+under its other bits as they are and with any one of them flipped.  Only pairs
+with all three differences in the other two thirds miss each other there.  One
+of these thirds holds at most one of them; with the other left out, the side
+that has this bit clears it.  Rows that meet under a key are compared in full.
+Where very many different
 fingerprints share a key, they are not compared in pairs: equal and
 neighbouring values of the bits left out are linked through one member each,
 which links the same documents with work in proportion to the members.
@@ -27,6 +30,9 @@ from ..sources.tables import table_path
 #: The widths of the three parts of a fingerprint, lowest bits first, and the bit where each ends.
 PARTS = ((22, 22), (21, 43), (21, 64))
 
+#: For each part that is left out, the bits among the others (as ``_turned`` numbers them) that are flipped.
+FLIPPED = (range(42), range(21), range(22, 43))
+
 #: Fingerprints of one key that are still compared pair by pair.
 PAIRED = 32
 
@@ -73,20 +79,22 @@ def _turned(own: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every fingerprint under its keys: the bits outside a part, at most one
-    of them flipped, with the part's number on top."""
+    of them flipped, with the part's number on top.  Without the first part all
+    flips count, else only those that clear a bit."""
     for batch in batches:
         for at in range(0, len(batch), 8192):
             own = batch.column("fingerprint").slice(at, 8192).to_numpy().view(_U)
-            for part, (width, _) in enumerate(PARTS):
-                flips = np.array([0, *(1 << b for b in range(64 - width))], _U)
-                keys = (_turned(own, part)[1][:, None] ^ flips) | _U(part << 62)
-                yield pa.RecordBatch.from_arrays([pa.array(x.ravel().view(np.int64)) for x in (
-                    keys, np.repeat(own, len(flips)))], names=["key", "fingerprint"])
+            for part, flipped in enumerate(FLIPPED):
+                rest = _turned(own, part)[1][:, None]
+                keys = rest ^ np.array([0, *(1 << b for b in flipped)], _U)
+                sent = (keys <= rest) | (part == 0)
+                yield pa.RecordBatch.from_arrays([pa.array(x[sent].view(np.int64)) for x in (
+                    keys | _U(part << 62), np.broadcast_to(own[:, None], keys.shape))], names=["key", "fingerprint"])
 
 
 def _linked_by_values(key: int, own: np.ndarray) -> np.ndarray:
     """Links within three bits that join the members of one key as all pairs
-    would, together with the links under the other parts' keys."""
+    would that this key is there to bring together."""
     part = key >> 62
     width = PARTS[part][0]
     bits = [_U(1 << b) for b in range(width)]
@@ -102,11 +110,16 @@ def _linked_by_values(key: int, own: np.ndarray) -> np.ndarray:
     for bit in bits:
         there, at = find(known, known ^ bit)
         links.append((own[first[there]], own[first[at[there]]]))
-    # Three bits apart within the part: one and two flips meet, for members with all other bits equal.
     exact = own[others == _U(key & (1 << 64 - width) - 1)]
-    if len(exact) > 1:
+    if len(exact):
         alone = _turned(exact, part)[0]
         middle, origin = np.unique(np.concatenate([alone ^ b for b in bits]), return_index=True)
+        # Two bits apart within the part: one flip on either side, for members of which one has all other bits of the key.
+        for bit in bits:
+            there, at = find(middle, known ^ bit)
+            links.append((own[first[there]], exact[origin[at[there]] % len(exact)]))
+    # Three bits apart within the part: one and two flips meet, for members with all other bits equal.
+    if len(exact) > 1:
         for k, a in enumerate(bits):
             for b in bits[:k]:
                 there, at = find(middle, alone ^ a ^ b)

@@ -77,6 +77,29 @@ def test_links_three_bits_apart_within_one_part():
     assert linked(chosen) == components(chosen)
 
 
+def test_every_spread_of_three_differences_meets():
+    rng = random.Random(7)
+    for crowd in (0, 60):
+        for spread in ((a, b, 3 - a - b) for a in range(4) for b in range(4 - a)):
+            one = rng.getrandbits(64)
+            other = one
+            for n, (width, end) in zip(spread, simhash.PARTS):
+                for b in rng.sample(range(end - width, end), n):
+                    other ^= 1 << b
+            # A crowd around one of them makes their keys too full for pairs.
+            near = {one ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) for _ in range(crowd)}
+            prints = sorted({one, other} | near)
+            assert linked(prints) == components(prints)
+
+
+def test_keys_per_fingerprint():
+    """One flip of either side finds most pairs; the rest needs few more keys."""
+    prints = np.array([0, (1 << 64) - 1, 0x5555555555555555], np.uint64)
+    rows = [k for b in simhash._variants([pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64))], names=["fingerprint"])])
+            for k in b.column("fingerprint").to_numpy().view(np.uint64).tolist()]
+    assert [rows.count(int(p)) for p in prints] == [45, 87, 66]
+
+
 def test_documents(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice("red green blue Grey black".split()) for _ in range(40)) for _ in range(12)]
